@@ -7,6 +7,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A decimal number as Java's Double.valueOf reads it: sign, digits with an optional
 # fraction and exponent, or NaN / Infinity, with blanks (code points up to U+0020) around.
@@ -94,7 +95,7 @@ def is_ymd(c: Column | str) -> Column:
     return F.coalesce(c.rlike(YMD_PATTERN) & parts_fit, F.lit(False))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC normalisation, so composed and decomposed accents compare equal.
 

@@ -45,7 +45,11 @@ def parse_devices(feed: DataFrame, sep: str | None = None, line_col: str = "line
 
     Fields beyond the fourth are ignored; text is kept exactly; dates roll over.
     """
-    checked = checked_lines(feed, sep, line_col)
+    return valid_readings(checked_lines(feed, sep, line_col))
+
+
+def valid_readings(checked: DataFrame) -> DataFrame:
+    """Readings of lines already checked by ``checked_lines``."""
     f = F.col("fields")
     return checked.where(F.col("reason").isNull()).select(
         "feed_id",
@@ -58,7 +62,11 @@ def parse_devices(feed: DataFrame, sep: str | None = None, line_col: str = "line
 
 def parse_rejects(feed: DataFrame, sep: str | None = None, line_col: str = "line") -> DataFrame:
     """Lines that are not valid readings, with the first failed check, instead of failing the job."""
-    checked = checked_lines(feed, sep, line_col)
+    return rejected_lines(checked_lines(feed, sep, line_col), line_col)
+
+
+def rejected_lines(checked: DataFrame, line_col: str = "line") -> DataFrame:
+    """Rejects of lines already checked by ``checked_lines``."""
     return checked.where(F.col("reason").isNotNull()).select("feed_id", "channel", line_col, "reason")
 
 

@@ -77,7 +77,7 @@ def progress_table(spark: SparkSession, reports: list) -> DataFrame:
 
     Reports are small, one per trigger; they are parsed with ``from_json`` on executors.
     """
-    texts = [r if isinstance(r, str) else json.dumps(r if isinstance(r, dict) else r.jsonValue) for r in reports]
+    texts = [r if isinstance(r, str) else json.dumps(r, default=str) if isinstance(r, dict) else r.json for r in reports]
     raw = spark.createDataFrame([(t,) for t in texts], "json string")
     return raw.select(F.from_json("json", PROGRESS_SCHEMA).alias("p")).select("p.*")
 

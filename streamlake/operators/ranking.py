@@ -22,6 +22,13 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, ran
 
 def first_by(df: DataFrame, by: Sequence[str], order: Sequence[Column], payload: Sequence[str]) -> DataFrame:
     """One row per group: the payload of the smallest ``order`` tuple (ascending, lexicographic)."""
-    keyed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(p) for p in payload])
+    keyed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(p).alias(p) for p in payload])
     best = df.groupBy(*by).agg(F.min(keyed).alias("_best"))
     return best.select(*by, *[F.col("_best")[p].alias(p) for p in payload])
+
+
+def last_by(df: DataFrame, by: Sequence[str], order: Sequence[Column], payload: Sequence[str]) -> DataFrame:
+    """One row per group: the payload of the largest ``order`` tuple (lexicographic)."""
+    keyed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(p).alias(p) for p in payload])
+    best = df.groupBy(*by).agg(F.max(keyed).alias("_best"))
+    return best.select(*by, *[F.col("_best")[p].alias(p) for p in payload])

@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 
 # A decimal number as Java's Double.valueOf reads it: sign, digits with an optional
 # fraction and exponent, or NaN / Infinity, with blanks (code points up to U+0020) around.
-DECIMAL_PATTERN = r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*$"
+# Patterns anchor with \A and \z: Java's $ would also match before a final line break.
+DECIMAL_PATTERN = r"\A[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*\z"
 
 # Three '-'-separated unsigned integers: year, month and day.
-YMD_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+)$"
+YMD_PATTERN = r"\A([0-9]+)-([0-9]+)-([0-9]+)\z"
 
 # A word: a letter followed by letters and combining marks (applied after NFC and lower case).
 WORD_PATTERN = r"\p{L}[\p{L}\p{M}]*"
@@ -33,8 +34,8 @@ def java_split(c: Column | str, sep: str = " ") -> Column:
     """
     c = _col(c)
     quoted = re.escape(sep)
-    only_seps = c.rlike(f"^({quoted})+$")
-    trimmed = F.regexp_replace(c, f"({quoted})+$", "")
+    only_seps = c.rlike(f"\\A({quoted})+\\z")
+    trimmed = F.regexp_replace(c, f"({quoted})+\\z", "")
     return (
         F.when(c.isNull(), F.lit(None))
         .when(only_seps, F.array().cast("array<string>"))
@@ -65,7 +66,7 @@ def parse_number(c: Column | str) -> Column:
     Out-of-range magnitudes become +-Infinity, as in Java.
     """
     c = _col(c)
-    body = F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    body = F.regexp_replace(c, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
     return F.when(is_decimal(c), body.try_cast("double"))
 
 

@@ -15,15 +15,27 @@ from streamlake.operators.joins import bounded_broadcast, neighbours
 from streamlake.operators.ranking import global_index, ordered_cumsum, top_k
 
 
+# Lines per block when numbering words across a document's lines.
+LINE_BLOCK = 1024
+
+
 def tokens(lines: DataFrame, doc: str = "doc_id", order: tuple[str, ...] = ("line_no", "line_id")) -> DataFrame:
     """``(doc_id, pos, word)``: every word with its position across the document's lines.
 
-    Each line's start position is the number of words in the lines before it, a
-    running sum over one row per line.
+    A line's start position is the number of words in the lines before it. It is summed
+    in two levels, within blocks of ``LINE_BLOCK`` line numbers and then over a
+    document's block totals, so a document with very many lines is spread over tasks.
     """
-    worded = lines.select(doc, *order, word_runs(nfc(F.col("value"))).alias("words"))
-    before = Window.partitionBy(doc).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    started = worded.withColumn("_start", F.coalesce(F.sum(F.size("words")).over(before), F.lit(0)))
+    first = order[0]
+    worded = lines.select(
+        doc, *order, word_runs(nfc(F.col("value"))).alias("words"), F.floor(F.col(first) / LINE_BLOCK).alias("_blk")
+    ).withColumn("_n", F.size("words"))
+    in_block = Window.partitionBy(doc, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    worded = worded.withColumn("_in", F.coalesce(F.sum("_n").over(in_block), F.lit(0)))
+    blocks = worded.groupBy(doc, "_blk").agg(F.sum("_n").alias("_bn"))
+    before = Window.partitionBy(doc).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(doc, "_blk", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
+    started = worded.join(offsets, [doc, "_blk"]).withColumn("_start", F.col("_off") + F.col("_in"))
     return started.select(
         doc, F.posexplode("words").alias("_i", "word"), "_start"
     ).select(doc, (F.col("_start") + F.col("_i")).cast("int").alias("pos"), "word")

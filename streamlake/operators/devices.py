@@ -110,3 +110,8 @@ def daily_signal(readings: DataFrame) -> DataFrame:
         F.min(finite_or_inf).alias("min_signal"),
         F.max(finite_or_inf).alias("max_signal"),
     )
+
+
+def running_count_by(stream: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
+    """Running count per key of a stream; emit it in complete or update mode."""
+    return count_by(stream, keys, name)

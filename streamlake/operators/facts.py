@@ -72,16 +72,16 @@ def merge_profiles(profiles: DataFrame, updates: DataFrame) -> DataFrame:
     unmatched rows are kept; updates for unknown members add no row. Merging the same
     updates again changes nothing.
     """
-    merged = profiles.join(updates, "member_id", "left")
+    merged = profiles.join(updates.withColumnRenamed("updated_at", "_updated_at"), "member_id", "left")
     casts = {"readers": lambda c: F.round(c, 0).cast("bigint"), "balance": lambda c: F.round(c, 6).cast("decimal(18,6)")}
     cols = [F.col("member_id"), F.col("role")]
     for attr in PROFILE_ATTRIBUTES:
         new = casts.get(attr, lambda c: c)(F.col(f"new_{attr}"))
         cols.append(F.when(F.coalesce(F.col(f"has_{attr}"), F.lit(False)), new).otherwise(F.col(attr)).alias(attr))
     if "updated_at" in profiles.columns:
-        cols.append(F.coalesce(updates["updated_at"], profiles["updated_at"]).alias("updated_at"))
+        cols.append(F.coalesce(F.col("_updated_at"), F.col("updated_at")).alias("updated_at"))
     else:
-        cols.append(F.col("updated_at"))
+        cols.append(F.col("_updated_at").alias("updated_at"))
     return merged.select(*cols)
 
 

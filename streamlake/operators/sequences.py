@@ -22,6 +22,7 @@ def distinct_steps(log: DataFrame) -> DataFrame:
 def transitions(log: DataFrame, history: int = HISTORY) -> DataFrame:
     """State, action, reward, next state, terminal flag and the last ``history`` states."""
     by_episode = Window.partitionBy("episode_id").orderBy("step")
+    extra = [c for c in ("logged_at",) if c in log.columns]
     return distinct_steps(log).select(
         "episode_id",
         "step",
@@ -31,7 +32,7 @@ def transitions(log: DataFrame, history: int = HISTORY) -> DataFrame:
         F.lead("state").over(by_episode).alias("next_state"),
         F.col("done").alias("terminal"),
         F.collect_list("state").over(by_episode.rowsBetween(-(history - 1), 0)).alias("history"),
-        "logged_at",
+        *extra,
     )
 
 

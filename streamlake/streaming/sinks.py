@@ -32,6 +32,16 @@ def stream_writer(
     return writer
 
 
+def emit(df: DataFrame, mode: str, fmt: str, checkpoint: str | None = None, **options: str) -> DataStreamWriter:
+    """A writer in output mode ``mode``: 'complete' re-emits the whole result each trigger,
+    'append' (the default of streams) only new final rows, 'update' only changed rows.
+
+    Spark rejects a mode the query shape does not allow, for example append on an
+    aggregate without a watermark.
+    """
+    return stream_writer(df, fmt, mode, checkpoint, **options)
+
+
 def to_console(df: DataFrame, mode: str = "append", truncate: bool = False, rows: int = 20):
     """Print results: each trigger's output for a stream, ``show`` for a table. Debugging only."""
     if not df.isStreaming:
@@ -94,3 +104,39 @@ def jdbc_batch_writer(url: str, table: str, batch_col: str = "batch_id", **prope
         batch.withColumn(batch_col, F.lit(batch_id)).write.jdbc(url, table, mode="append", properties=properties)
 
     return write
+
+
+class PartitionFileWriter:
+    """A ``foreach`` writer that stores each (epoch, partition) as one JSON-lines file.
+
+    ``open`` returns False when that epoch's partition file already exists, so a replayed
+    epoch writes nothing twice; a file appears only once it is complete.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        import os
+
+        self.path = os.path.join(self.folder, f"epoch={epoch_id}", f"part-{partition_id:05d}.jsonl")
+        if os.path.exists(self.path):
+            return False
+        os.makedirs(os.path.dirname(self.path), exist_ok=True)
+        self.rows = []
+        return True
+
+    def process(self, row) -> None:
+        self.rows.append(row.asDict(recursive=True))
+
+    def close(self, error) -> None:
+        import json
+        import os
+
+        if error is not None or not hasattr(self, "rows"):
+            return
+        tmp = f"{self.path}.tmp"
+        with open(tmp, "w") as out:
+            for row in self.rows:
+                out.write(json.dumps(row, default=str) + "\n")
+        os.replace(tmp, self.path)

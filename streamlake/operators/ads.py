@@ -27,24 +27,58 @@ def _money(c: Column) -> Column:
 
 
 def normalised_tags(c: Column) -> Column:
-    """Trimmed, lower-cased, distinct tags; a null list has none."""
-    return F.array_distinct(F.transform(F.coalesce(c, F.array().cast("array<string>")), lambda t: F.lower(F.trim(t))))
+    """Trimmed, lower-cased, distinct tags; a null list or a null tag adds none."""
+    cleaned = F.transform(F.coalesce(c, F.array().cast("array<string>")), lambda t: F.lower(F.trim(t)))
+    return F.array_distinct(F.filter(cleaned, lambda t: t.isNotNull()))
+
+
+# Longest tag list whose subsets are enumerated for the tag index (2^n - 1 subsets each).
+MAX_SUBSET_TAGS = 8
+_SUBSET_SEP = "\u0001"
+
+
+def _subset_keys(tags: Column) -> Column:
+    """Every non-empty subset of a sorted, distinct tag list, each as one text key."""
+    n = F.size(tags)
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), n).cast("int") - 1)
+    return F.transform(
+        masks,
+        lambda m: F.concat_ws(_SUBSET_SEP, F.filter(tags, lambda _, i: m.bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0)),
+    )
 
 
 def match_by_tags(authors: DataFrame, ads: DataFrame, k: int = 10) -> DataFrame:
     """For each author the ``k`` ads sharing most tags; ties by bid descending, then ad id.
 
-    Authors and ads meet by an equi-join on the tag, so only pairs that share a tag are
-    ever formed.
+    Exact without forming every (author, ad) pair that shares a tag. Every tag subset
+    keeps only its ``k`` best ads by (bid, ad id). If an ad is missing from the list of
+    the tags it shares with an author, ``k`` ads that share at least those tags rank
+    ahead of it. So each author's candidates are the lists of its own tag subsets,
+    scored by their true overlap. When tag lists are too long to enumerate subsets,
+    authors and ads meet by an equi-join on the tag instead.
     """
-    author_tags = authors.select("author_id", F.explode(normalised_tags(F.col("tags"))).alias("tag"))
-    ad_tags = ads.select("ad_id", "bid_cpm", F.explode(normalised_tags(F.col("tags"))).alias("tag"))
-    overlap = (
-        author_tags.join(ad_tags, "tag")
-        .groupBy("author_id", "ad_id", "bid_cpm")
-        .agg(F.count(F.lit(1)).cast("int").alias("overlap"))
-    )
-    ranked = top_k(overlap, ["author_id"], [F.desc("overlap"), F.desc("bid_cpm"), F.asc("ad_id")], k)
+    a = authors.select("author_id", F.array_sort(normalised_tags(F.col("tags"))).alias("a_tags"))
+    d = ads.select("ad_id", "bid_cpm", F.array_sort(normalised_tags(F.col("tags"))).alias("d_tags"))
+    longest = a.select(F.max(F.size("a_tags"))).first()[0] or 0
+    longest = max(longest, d.select(F.max(F.size("d_tags"))).first()[0] or 0)
+    order = [F.desc("overlap"), F.desc("bid_cpm"), F.asc("ad_id")]
+    if longest > MAX_SUBSET_TAGS:
+        author_tags = a.select("author_id", F.explode("a_tags").alias("tag"))
+        ad_tags = d.select("ad_id", "bid_cpm", F.explode("d_tags").alias("tag"))
+        scored = author_tags.join(ad_tags, "tag").groupBy("author_id", "ad_id", "bid_cpm").agg(
+            F.count(F.lit(1)).cast("int").alias("overlap")
+        )
+    else:
+        ad_subsets = d.where(F.size("d_tags") > 0).select("ad_id", "bid_cpm", F.explode(_subset_keys(F.col("d_tags"))).alias("subset"))
+        index = top_k(ad_subsets, ["subset"], [F.desc("bid_cpm"), F.asc("ad_id")], k).select("subset", "ad_id")
+        author_subsets = a.where(F.size("a_tags") > 0).select("author_id", F.explode(_subset_keys(F.col("a_tags"))).alias("subset"))
+        candidates = author_subsets.join(index, "subset").select("author_id", "ad_id").distinct()
+        scored = (
+            candidates.join(a, "author_id")
+            .join(d, "ad_id")
+            .select("author_id", "ad_id", "bid_cpm", F.size(F.array_intersect("a_tags", "d_tags")).cast("int").alias("overlap"))
+        )
+    ranked = top_k(scored.where(F.col("overlap") > 0), ["author_id"], order, k)
     return ranked.select("author_id", "ad_id", "overlap", F.col("rank").cast("int").alias("rank"))
 
 

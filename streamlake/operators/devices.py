@@ -27,10 +27,13 @@ def _fields(line: Column, channel: Column | None, sep: str | None) -> Column:
 def checked_lines(feed: DataFrame, sep: str | None = None, line_col: str = "line") -> DataFrame:
     """Each line with its split ``fields`` and ``reason``: null, 'short', 'signal' or 'date'.
 
-    Without ``sep`` the separator follows the ``channel`` column.
+    Without ``sep`` the separator follows the ``channel`` column. The split is produced
+    by a one-element ``explode`` so it is computed once per line: a plain column would
+    be copied into every field access and into the validity filter, and that filter
+    would be pushed below a repartition of the scan.
     """
     fields = _fields(F.col(line_col), F.col("channel") if sep is None else None, sep)
-    with_fields = feed.withColumn("fields", fields)
+    with_fields = feed.select("*", F.explode(F.array(fields)).alias("fields"))
     f = F.col("fields")
     reason = (
         F.when(F.size(f) < 4, F.lit("short"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from streamlake.session import cut_lineage
 
 
 def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -43,10 +44,8 @@ def ordered_cumsum(df: DataFrame, order: Sequence[Column], value: Column, out: s
     """
     sorted_df = df.orderBy(*order).withColumn("_v", value)
     within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
-    tagged = (
-        sorted_df.withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
+    tagged = cut_lineage(
+        sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     )
     totals = tagged.groupBy("_pid").agg(F.sum("_v").alias("_total"))
     offsets = totals.select(
@@ -65,11 +64,8 @@ def global_index(df: DataFrame, order: Sequence[Column], out: str = "idx") -> Da
     Row ids within a sorted partition are consecutive, so a row's position is its
     partition's offset plus its id's distance from the partition start.
     """
-    tagged = (
-        df.orderBy(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
+    tagged = cut_lineage(
+        df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     )
     totals = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_total"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -6,10 +6,12 @@ per episode (ordered by step); everything across episodes is grouping and joins.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlake.operators.ranking import first_by
+from streamlake.session import cut_lineage
 
 HISTORY = 4
 
@@ -81,21 +83,25 @@ def state_values(q: DataFrame) -> DataFrame:
 def value_iteration(model: DataFrame, gamma: float, rounds: int, broadcast_states: int = 1_000_000) -> DataFrame:
     """Action values after ``rounds`` Bellman backups from V = 0.
 
-    The state values are cut from their lineage with a reliable checkpoint after every
-    round, so each round plans and runs one small job and a lost executor recomputes at
-    most one round. They are broadcast to the model rows when the number of states is
-    checked to be at most ``broadcast_states``; otherwise each round shuffle-joins them.
+    The model is hash-partitioned by state and cached once, so each round's join with
+    the state values and both aggregations run in a single stage without a shuffle.
+    The state values are broadcast when their count is checked to be at most
+    ``broadcast_states`` (otherwise shuffle-joined), and cut from their lineage with a
+    reliable checkpoint after every round, so a lost executor recomputes at most one round.
     """
-    slim = model.select("state", "action", "next_state", "p", "mean_reward").checkpoint()
-    values = slim.select("state").distinct().withColumn("v", F.lit(0.0)).checkpoint()
+    base = cut_lineage(model.select("state", "action", "next_state", "p", "mean_reward"))
+    slim = base.repartition("state").persist(StorageLevel.MEMORY_AND_DISK)
+    values = cut_lineage(slim.select("state").distinct().withColumn("v", F.lit(0.0)))
     small = values.limit(broadcast_states + 1).count() <= broadcast_states
 
     def backup(v: DataFrame) -> DataFrame:
         return bellman_backup(slim, F.broadcast(v) if small else v, gamma)
 
     for _ in range(rounds - 1):
-        values = state_values(backup(values)).checkpoint()
-    return backup(values)
+        values = cut_lineage(state_values(backup(values)))
+    q = cut_lineage(backup(values))
+    slim.unpersist()
+    return q
 
 
 def greedy_policy(q: DataFrame) -> DataFrame:

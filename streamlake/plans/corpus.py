@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlake.operators import corpus as cp
 from streamlake.operators import vectors as vx
-from streamlake.session import use_utc, work_dir
+from streamlake.session import cut_lineage, use_utc, work_dir
 from streamlake.sources.tables import table
 
 MIN_COUNT = 5
@@ -123,7 +123,7 @@ def negative_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
 def svd_word_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank-50 SVD word vectors of the co-occurrence matrix."""
     toks, vocab = _tokens_vocab(spark, sf_dir)
-    vocab = vocab.checkpoint()
+    vocab = cut_lineage(vocab)
     return vx.svd_vectors(cp.cooccurrence(toks, vocab, WINDOW), vocab, SVD_RANK)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -51,3 +51,17 @@ def unique_name(prefix: str) -> str:
 def run_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh folder under the shared working folder, for one run of one job."""
     return f"{work_dir(spark)}/{unique_name(prefix)}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the reliable checkpoint folder and return the stored copy.
+
+    The frame is cached first, so the checkpoint writes the cached rows instead of
+    computing the plan a second time; the cache is dropped once the copy is written.
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored

@@ -34,7 +34,7 @@ def scan_table(
         reader = spark.read.format(fmt).options(**options)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(path)
+        return spread(reader.load(path))
     if schema is None:
         raise ValueError("a stream needs a declared schema")
     folder, glob = _split_file(path)
@@ -44,6 +44,17 @@ def scan_table(
     return reader.load(folder)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a batch scan at least the session's default parallelism.
+
+    A file with a single row group is read by one task, which would then also do all
+    the parsing; such a scan is spread round-robin. Scans of large tables already
+    have more partitions than that and are left as they are.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+
+
 def scan_text(spark: SparkSession, path: str, min_partitions: int = 5) -> DataFrame:
     """Batch scan of text files, one ``value`` row per line, in at least ``min_partitions`` tasks."""
     lines = spark.read.text(path)

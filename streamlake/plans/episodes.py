@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlake.operators import sequences as sq
+from streamlake.plans.stored import stored_table
 from streamlake.session import use_utc, work_dir
-from streamlake.sources.tables import table
+from streamlake.sources.tables import table, table_path
 
 GAMMA = 0.9
 ROUNDS = 100
@@ -71,8 +72,16 @@ def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table(spark, sf_dir, "episodes")
 
 
-def _q(log: DataFrame) -> DataFrame:
-    return sq.value_iteration(sq.transition_model(sq.transitions(log)), GAMMA, ROUNDS)
+def _q(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Action values of the estimated process, stored and reused while the log is unchanged."""
+    log = _log(spark, sf_dir)
+    return stored_table(
+        spark,
+        "action_values",
+        [table_path(sf_dir, "episodes")],
+        {"gamma": GAMMA, "rounds": ROUNDS},
+        lambda: sq.value_iteration(sq.transition_model(sq.transitions(log)), GAMMA, ROUNDS),
+    )
 
 
 def episode_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,12 +101,12 @@ def discounted_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def value_iteration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Action values after 100 Bellman rounds over the estimated model."""
-    return _q(_log(spark, sf_dir))
+    return _q(spark, sf_dir)
 
 
 def greedy_policy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Best action per state under the computed action values."""
-    return sq.greedy_policy(_q(_log(spark, sf_dir)))
+    return sq.greedy_policy(_q(spark, sf_dir))
 
 
 def replay_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,11 +119,9 @@ def replay_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bellman_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-step targets r + 0.9 max Q(next state) per transition."""
-    log = _log(spark, sf_dir)
-    return sq.bellman_targets(sq.transitions(log), _q(log), GAMMA)
+    return sq.bellman_targets(sq.transitions(_log(spark, sf_dir)), _q(spark, sf_dir), GAMMA)
 
 
 def policy_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean episode score and mean best action value over logged steps."""
-    log = _log(spark, sf_dir)
-    return sq.evaluate_policy(log, _q(log))
+    return sq.evaluate_policy(_log(spark, sf_dir), _q(spark, sf_dir))

@@ -118,3 +118,16 @@ def daily_signal(readings: DataFrame) -> DataFrame:
 def running_count_by(stream: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Running count per key of a stream; emit it in complete or update mode."""
     return count_by(stream, keys, name)
+
+
+def limit_breaches(readings: DataFrame, types: DataFrame) -> DataFrame:
+    """Readings whose signal is above their type's ``max_signal`` (types without a limit never breach).
+
+    NaN signals are not breaches; an infinite signal is. ``excess`` is the amount above the limit.
+    """
+    limits = types.where(F.col("max_signal").isNotNull()).select("type", "max_signal")
+    joined = readings.join(limits, "type")
+    over = (F.col("signal") > F.col("max_signal")) & ~F.isnan("signal")
+    return joined.where(over).select(
+        "feed_id", "device", "type", "time", "signal", "max_signal", (F.col("signal") - F.col("max_signal")).alias("excess")
+    )

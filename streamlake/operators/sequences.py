@@ -21,19 +21,49 @@ def distinct_steps(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["episode_id", "step"])
 
 
-def transitions(log: DataFrame, history: int = HISTORY) -> DataFrame:
-    """State, action, reward, next state, terminal flag and the last ``history`` states."""
-    by_episode = Window.partitionBy("episode_id").orderBy("step")
+# Steps per block when ordering an episode; windows never span more than one block.
+STEP_BLOCK = 1024
+
+
+def transitions(log: DataFrame, history: int = HISTORY, block: int = STEP_BLOCK) -> DataFrame:
+    """State, action, reward, next state, terminal flag and the last ``history`` states.
+
+    Windows run within blocks of ``block`` step numbers, so a very long episode is spread
+    over tasks. A block's last row takes its next state from the first row of the
+    episode's next non-empty block, and the first rows of a block take earlier states
+    from the tails of the blocks before it (every non-empty block has at least one state).
+    """
     extra = [c for c in ("logged_at",) if c in log.columns]
-    return distinct_steps(log).select(
+    steps = distinct_steps(log).withColumn("_blk", F.floor(F.col("step") / block))
+    in_block = Window.partitionBy("episode_id", "_blk").orderBy("step")
+    local = (
+        steps.withColumn("_next_in", F.lead("state").over(in_block))
+        .withColumn("_hist_in", F.collect_list("state").over(in_block.rowsBetween(-(history - 1), 0)))
+        .withColumn("_rn", F.row_number().over(in_block))
+        .withColumn("_last", F.lead("step").over(in_block).isNull())
+    )
+    tails = local.where("_last").select("episode_id", "_blk", F.col("_hist_in").alias("_tail"))
+    firsts = local.where(F.col("_rn") == 1).select("episode_id", "_blk", F.col("state").alias("_first"))
+    by_block = Window.partitionBy("episode_id").orderBy("_blk")
+    blocks = tails.join(firsts, ["episode_id", "_blk"]).select(
+        "episode_id",
+        "_blk",
+        F.lead("_first").over(by_block).alias("_next_first"),
+        F.flatten(F.collect_list("_tail").over(by_block.rowsBetween(-(history - 1), -1))).alias("_before"),
+    )
+    joined = local.join(blocks, ["episode_id", "_blk"])
+    before = F.coalesce(F.col("_before"), F.array().cast("array<string>"))
+    need = F.greatest(F.lit(history) - F.size("_hist_in"), F.lit(0))
+    earlier = F.slice(before, F.greatest(F.size(before) - need + 1, F.lit(1)), need)
+    return joined.select(
         "episode_id",
         "step",
         "state",
         "action",
         "reward",
-        F.lead("state").over(by_episode).alias("next_state"),
+        F.when(F.col("_last"), F.col("_next_first")).otherwise(F.col("_next_in")).alias("next_state"),
         F.col("done").alias("terminal"),
-        F.collect_list("state").over(by_episode.rowsBetween(-(history - 1), 0)).alias("history"),
+        F.concat(earlier, F.col("_hist_in")).alias("history"),
         *extra,
     )
 

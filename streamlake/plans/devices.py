@@ -73,6 +73,10 @@ SELECT type, count(*) AS readings,
        CASE WHEN bool_or(isnan(signal)) THEN 'NaN'::DOUBLE ELSE avg(signal) END AS avg_signal
 FROM readings WHERE channel = 'file' GROUP BY type"""
 DEVICE_ARCHIVE_FILES_SQL = READINGS_CTE + "SELECT feed_id, device, type, signal, time FROM readings"
+SIGNAL_LIMIT_BREACHES_SQL = READINGS_CTE + """
+SELECT r.feed_id, r.device, r.type, r.time, r.signal, t.max_signal, r.signal - t.max_signal AS excess
+FROM readings r JOIN device_types t ON r.type = t.type
+WHERE t.max_signal IS NOT NULL AND r.signal > t.max_signal AND NOT isnan(r.signal)"""
 
 # The declared record of a reading.
 READING_SCHEMA = "device string, type string, signal double, time date"
@@ -181,6 +185,13 @@ def device_batch_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/per_type")
 
 
+def signal_limit_breaches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Valid readings of both channels whose signal exceeds their type's maximum."""
+    readings = dev.parse_devices(_feed(spark, sf_dir))
+    types = table(spark, sf_dir, "device_types")
+    return dev.limit_breaches(readings, types)
+
+
 def device_archive_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All valid readings to checkpointed, append-only Parquet partitioned by reading date."""
     readings = dev.parse_devices(_feed(spark, sf_dir, streaming=True))

@@ -67,3 +67,15 @@ def test_outer_enrich_keeps_stream_side(spark):
     outer = dev.enrich_outer(readings, types, "type")
     assert outer.count() == readings.count()
     assert dev.enrich_inner(readings, types, "type").count() == 3
+
+
+def test_limit_breaches(spark):
+    feed = spark.createDataFrame(
+        [(1, "file", "d1\tthermo\t50\t2026-03-02"), (2, "file", "d1\tthermo\tNaN\t2026-03-02"),
+         (3, "file", "d2\tthermo\tInfinity\t2026-03-02"), (4, "file", "d3\tmotion\t99\t2026-03-02"),
+         (5, "file", "d4\tthermo\t45\t2026-03-02")],
+        "feed_id long, channel string, line string",
+    )
+    types = spark.createDataFrame([("thermo", 45.0), ("motion", None)], "type string, max_signal double")
+    got = {r.feed_id: r.excess for r in dev.limit_breaches(dev.parse_devices(feed), types).collect()}
+    assert got == {1: 5.0, 3: float("inf")}

@@ -45,3 +45,26 @@ def test_replay_sample_is_seeded(spark):
     b = {r.episode_id for r in sq.replay_sample(trans, 0.1, 42).collect()}
     assert a == b
     assert abs(len(a) - 2000) < 5 * (0.09 * 20000) ** 0.5
+
+
+def test_block_windows_match_whole_episode_windows(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(2)
+    rows = []
+    for ep in range(4):
+        step = 0
+        for _ in range(60):
+            step += rnd.choice([1, 1, 1, 2, 7, 13])
+            rows.append((ep, step, f"s{rnd.randint(0, 9)}", "a", 1.0, False))
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    got = {(r.episode_id, r.step): (r.next_state, tuple(r.history)) for r in sq.transitions(log, block=8).collect()}
+    w = Window.partitionBy("episode_id").orderBy("step")
+    brute = log.select(
+        "episode_id", "step", F.lead("state").over(w).alias("n"), F.collect_list("state").over(w.rowsBetween(-3, 0)).alias("h")
+    )
+    expected = {(r.episode_id, r.step): (r.n, tuple(r.h)) for r in brute.collect()}
+    assert got == expected

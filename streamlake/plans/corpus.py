@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamlake.operators import corpus as cp
 from streamlake.operators import vectors as vx
 from streamlake.session import cut_lineage, use_utc, work_dir
+from streamlake.sources.files import spread
 from streamlake.sources.tables import table
 
 MIN_COUNT = 5
@@ -66,7 +67,7 @@ def corpus_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``(doc_id, pos, word)`` of text_lines."""
     use_utc(spark)
     work_dir(spark)
-    return cp.tokens(table(spark, sf_dir, "text_lines"))
+    return cp.tokens(spread(table(spark, sf_dir, "text_lines")))
 
 
 def _tokens_vocab(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:

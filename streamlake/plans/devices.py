@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamlake.operators import devices as dev
 from streamlake.plans.common import stream_to_files, stream_to_table
 from streamlake.session import run_folder, unique_name, use_utc
+from streamlake.sources.files import spread
 from streamlake.sources.tables import table
 from streamlake.streaming.runner import await_all, fan_out, progress_metrics, progress_table, run_to_end
 from streamlake.streaming.sinks import to_files, to_query_table
@@ -84,7 +85,8 @@ READING_SCHEMA = "device string, type string, signal double, time date"
 
 def _feed(spark: SparkSession, sf_dir: str, streaming: bool = False) -> DataFrame:
     use_utc(spark)
-    return table(spark, sf_dir, "device_feed", streaming=streaming)
+    feed = table(spark, sf_dir, "device_feed", streaming=streaming)
+    return feed if streaming else spread(feed)
 
 
 def _types(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def scan_table(
         reader = spark.read.format(fmt).options(**options)
         if schema is not None:
             reader = reader.schema(schema)
-        return spread(reader.load(path))
+        return reader.load(path)
     if schema is None:
         raise ValueError("a stream needs a declared schema")
     folder, glob = _split_file(path)
@@ -45,11 +45,12 @@ def scan_table(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a batch scan at least the session's default parallelism.
+    """Give a batch scan at least the session's default parallelism before heavy per-row work.
 
     A file with a single row group is read by one task, which would then also do all
-    the parsing; such a scan is spread round-robin. Scans of large tables already
-    have more partitions than that and are left as they are.
+    the parsing; such a scan is spread round-robin. Scans of large tables already have
+    more partitions than that and are left as they are. Use it before CPU-heavy parsing,
+    not before iterative model fits, where more tasks per pass only add overhead.
     """
     wanted = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df

@@ -73,3 +73,18 @@ def test_clusters_cover_planted_groups(spark):
     for g in range(3):
         assert len({got[i] for i in range(90) if i % 3 == g}) == 1
     assert len(set(got.values())) == 3
+
+
+def test_senses_split_planted_contexts(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(80):
+        base = np.array([1.0, 0.0, 0.0]) if i % 2 else np.array([0.0, 1.0, 0.0])
+        rows.append((1, i, "bank", (base + rng.normal(scale=0.05, size=3)).tolist()))
+    rows.append((1, 999, "lone", [0.0, 0.0, 1.0]))
+    df = spark.createDataFrame(rows, "doc_id long, pos int, word string, vec array<double>")
+    got = {(r.word, r.pos): r.sense for r in vx.spherical_senses(df, 2, 4).collect()}
+    odd = {got[("bank", i)] for i in range(80) if i % 2}
+    even = {got[("bank", i)] for i in range(80) if not i % 2}
+    assert len(odd) == 1 and len(even) == 1 and odd != even
+    assert got[("lone", 999)] == 0

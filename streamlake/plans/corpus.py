@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from streamlake.operators import corpus as cp
 from streamlake.operators import vectors as vx
 from streamlake.session import cut_lineage, use_utc, work_dir
+from streamlake.plans.stored import stored_table
 from streamlake.sources.files import spread
-from streamlake.sources.tables import table
+from streamlake.sources.tables import table, table_path
 
 MIN_COUNT = 5
 WINDOW = 5
@@ -106,7 +107,8 @@ def ramped_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
 def correlation_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Positive Pearson correlations of the co-occurrence counts."""
     toks, vocab = _tokens_vocab(spark, sf_dir)
-    return cp.correlation_weights(cp.cooccurrence(toks, vocab, WINDOW))
+    # The counts feed the cells, both margins and the grand total: compute them once.
+    return cp.correlation_weights(cut_lineage(cp.cooccurrence(toks, vocab, WINDOW)))
 
 
 def skipgram_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -133,22 +135,29 @@ def word2vec_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vx.word2vec_vectors(cp.sentences(corpus_tokens(spark, sf_dir)), W2V_DIM, WINDOW, MIN_COUNT)
 
 
-def _glove(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    toks, vocab = _tokens_vocab(spark, sf_dir)
-    return vx.glove_vectors(cp.cooccurrence(toks, vocab, WINDOW), dim=GLOVE_DIM)
+def _glove(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """GloVe vectors of the corpus, stored and reused while text_lines is unchanged."""
+
+    def build() -> DataFrame:
+        toks, vocab = _tokens_vocab(spark, sf_dir)
+        words, ctx = vx.glove_vectors(cp.cooccurrence(toks, vocab, WINDOW), dim=GLOVE_DIM)
+        return words.select("word", "vector", "bias").join(
+            ctx.select("word", F.col("vector").alias("context_vector"), F.col("bias").alias("context_bias")), "word"
+        )
+
+    return stored_table(spark, "glove_vectors", [table_path(sf_dir, "text_lines")], {"dim": GLOVE_DIM, "window": WINDOW}, build)
 
 
 def glove_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """GloVe word and context vectors (weighted least squares on log counts), one row per word."""
-    words, ctx = _glove(spark, sf_dir)
-    return words.select("word", "vector", "bias").join(
-        ctx.select("word", F.col("vector").alias("context_vector"), F.col("bias").alias("context_bias")), "word"
-    )
+    return _glove(spark, sf_dir)
 
 
 def combined_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each word's GloVe input and output vectors added, and concatenated."""
-    words, ctx = _glove(spark, sf_dir)
+    fitted = _glove(spark, sf_dir)
+    words = fitted.select("word", "vector")
+    ctx = fitted.select("word", F.col("context_vector").alias("vector"))
     added = vx.combine_vectors(words, ctx, "add").withColumnRenamed("vector", "sum_vector")
     joined = vx.combine_vectors(words, ctx, "concat").withColumnRenamed("vector", "concat_vector")
     return added.join(joined, "word")

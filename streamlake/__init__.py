@@ -10,4 +10,4 @@ Layers:
 * ``plans`` - named jobs that bind the operators to a folder of Parquet tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlake.llm import bpe, line_runs, mixing, quality, simhash
+from streamlake.llm import bpe, embedding_copies, line_runs, mixing, multi_index, quality, simhash, url_filter
 from streamlake.sources.files import scan_table
 
 #: The vocabulary that documents are encoded with, in the folder that TOKENIZER_DIR names.
@@ -56,3 +56,32 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+#: URLs to allow and to block whatever the classifier says.
+URL_RULES = [
+    url_filter.Rule("com", "/", "allow"),
+    url_filter.Rule("example.com", "/en/", "block"),
+    url_filter.Rule("www.example.com", "/en/", "allow"),
+    url_filter.Rule("net", "/es/", "block"),
+    url_filter.Rule("net", "/fr/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL; the rules also label the URLs that the classifier learns from."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    model = url_filter.fit(url_filter.labelled_by_rules(pages, URL_RULES))
+    return url_filter.judge(pages, URL_RULES, model)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector, by Euclidean distance."""
+    vectors = _table(spark, folder, "embeddings")
+    return multi_index.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between all vectors with a cosine of 0.9 or more; one vector of each group is kept."""
+    linked = embedding_copies.link_copies(_table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))

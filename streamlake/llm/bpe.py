@@ -12,8 +12,8 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -52,6 +52,18 @@ def _pieces(text: str, marked: bool, pattern: str) -> list[str]:
     return _splitter(pattern).findall(text)
 
 
+def _pack(table: pa.Table) -> bytes:
+    """A table as one compressed value, which takes far less room on its way than its rows would."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(column: pa.ChunkedArray) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(value.as_buffer()).read_all() for value in column)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs``: its text's token ids as little-endian 32-bit integers.
 
@@ -60,46 +72,59 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, blo
     split where they arrive.
     """
     text = F.coalesce("text", F.lit(""))
-    chars = docs.select(F.sum(F.length(text))).first()[0] or 0
+    blocks = (docs.select(F.sum(F.length(text))).first()[0] or 0) // block_chars + 1
     marked = ~F.contains(text, F.lit(_MARK))
     texts = docs.select(
+        # Neighbours stay together, so that they pack well.
+        F.pmod(F.xxhash64(F.floor(F.col("doc_id") / 256)), F.lit(blocks)).cast("int").alias("block"),
         "doc_id",
-        F.pmod(F.xxhash64("doc_id"), F.lit(chars // block_chars + 1)).cast("int").alias("block"),
         F.when(marked, F.regexp_replace(text, _java(pattern), "$0" + _MARK)).otherwise(text).alias("text"),
         marked.alias("marked"),
     )
+    narrow = "<u2" if max(ranks.values()) < 1 << 16 else "<u4"
 
-    def rows(block: pa.Table) -> Iterator[list[str]]:
-        for text, is_marked in zip(block["text"], block["marked"], strict=True):
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]).sort_by("block")
+            numbers, starts = np.unique(rows["block"].to_numpy(), return_index=True)
+            for number, start, end in zip(numbers, starts, [*starts[1:], len(rows)], strict=True):
+                packed = _pack(rows.slice(start, end - start).drop_columns("block"))
+                yield pa.RecordBatch.from_pydict({"block": pa.array([number], pa.int32()), "packed": [packed]})
+
+    def rows(texts: pa.Table) -> Iterator[list[str]]:
+        for text, is_marked in zip(texts["text"], texts["marked"], strict=True):
             yield _pieces(text.as_py(), is_marked.as_py(), pattern)
 
     def distinct(block: pa.Table) -> pa.Table:
-        found = set().union(*rows(block))
-        number = block["block"][0].as_py()
-        return pa.table({"block": pa.array([number] * len(found), pa.int32()), "piece": pa.array(found, pa.string())})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pieces of a block without repeats, dealt by their own hash."""
+        dealt: list[list[str]] = [[] for _ in range(blocks)]
+        for piece in sorted(set().union(*rows(_unpack(block["packed"])))):
+            dealt[crc32(piece.encode()) % blocks].append(piece)
+        packed = [_pack(pa.table({"piece": pa.array(pieces, pa.string())})) for pieces in dealt]
+        number = pa.array([block["block"][0].as_py()] * blocks, pa.int32())
+        return pa.table({"part": pa.array(range(blocks), pa.int32()), "block": number, "packed": packed})
+
+    def merge(part: pa.Table) -> pa.Table:
+        """Each distinct piece encoded once, and its ids for every block that holds it."""
         # The split is done, so the encoder takes each string as one piece.
         encoder = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        piece, ids = None, b""
-        for batch in batches:
-            found = []
-            for same, group in groupby(batch.column(1).to_pylist()):
-                if same != piece:
-                    piece, ids = same, np.array(encoder.encode_ordinary(same), "<u4").tobytes()
-                found += [ids] * sum(1 for _ in group)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], ["block", "piece", "ids"])
-
-    def assemble(block: pa.Table, pieces: pa.Table) -> pa.Table:
+        asked = [pa.ipc.open_stream(value.as_buffer()).read_all()["piece"].to_pylist() for value in part["packed"]]
+        ids = {piece: np.array(encoder.encode_ordinary(piece), narrow).tobytes() for piece in set().union(*asked)}
+        known = [_pack(pa.table({"piece": pa.array(own, pa.string()), "ids": pa.array([ids[p] for p in own], pa.binary())})) for own in asked]
+        return pa.table({"block": part["block"], "known": pa.array(known, pa.binary())})
+
+    def assemble(block: pa.Table, known: pa.Table) -> pa.Table:
+        """The ids of every text, in the order of its pieces."""
+        texts, pieces = _unpack(block["packed"]), _unpack(known["known"])
         ids = dict(zip(pieces["piece"].to_pylist(), pieces["ids"].to_pylist(), strict=True))
-        joined = [b"".join(map(ids.__getitem__, own)) for own in rows(block)]
-        return pa.table({"doc_id": block["doc_id"], "ids": pa.array(joined, pa.binary())})
+        joined = [np.frombuffer(b"".join(map(ids.__getitem__, own)), narrow).astype("<u4").tobytes() for own in rows(texts)]
+        return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(joined, pa.binary())})
 
-    asked = texts.groupBy("block").applyInArrow(distinct, "block int, piece string")
-    met = asked.repartition("piece").sortWithinPartitions("piece")
-    known = met.mapInArrow(merge, "block int, piece string, ids binary")
+    bundles = texts.mapInArrow(bundle, "block int, packed binary")
+    asked = bundles.groupBy("block").applyInArrow(distinct, "part int, block int, packed binary")
+    known = asked.groupBy("part").applyInArrow(merge, "block int, known binary")
     ids = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary"
-    return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(assemble, ids)
+    return bundles.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(assemble, ids)
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: The split pattern of the rank files: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters per block. A task holds one block and the distinct pieces in it.
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 12_000_000
 
 # Stands after every piece while texts travel.
 _MARK = "\x1f"

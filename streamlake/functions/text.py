@@ -74,26 +74,20 @@ def lenient_date(c: Column | str) -> Column:
     """``y-m-d`` text to a date where months and days out of range roll over.
 
     The date is January 1 of year y plus (m - 1) months plus (d - 1) days, so
-    ``2026-02-30`` is 2026-03-02 and ``2026-13-01`` is 2027-01-01. Other text gives null.
+    ``2026-02-30`` is 2026-03-02 and ``2026-13-01`` is 2027-01-01. Other text gives null, and
+    so do dates outside the years 1 to 9999, which most readers refuse.
     """
     c = _col(c)
-    y = F.regexp_extract(c, YMD_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(c, YMD_PATTERN, 2).try_cast("int")
-    d = F.regexp_extract(c, YMD_PATTERN, 3).try_cast("int")
-    valid = c.rlike(YMD_PATTERN) & y.isNotNull() & m.isNotNull() & d.isNotNull() & y.between(1, 9999)
-    start = F.make_date(y, F.lit(1), F.lit(1))
-    return F.when(valid, F.date_add(F.add_months(start, m - 1), d - 1))
+    y, m, d = (F.regexp_extract(c, YMD_PATTERN, n).try_cast("int") for n in (1, 2, 3))
+    # More months or days than these lead out of range from any year.
+    near = y.between(1, 9999) & (m <= 12 * 9999) & (d <= 366 * 9999)
+    date = F.when(near, F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1))
+    return F.when(F.year(date).between(1, 9999), date)
 
 
 def is_ymd(c: Column | str) -> Column:
-    """True when the text is three '-'-separated integers that each fit an int."""
-    c = _col(c)
-    parts_fit = (
-        F.regexp_extract(c, YMD_PATTERN, 1).try_cast("int").isNotNull()
-        & F.regexp_extract(c, YMD_PATTERN, 2).try_cast("int").isNotNull()
-        & F.regexp_extract(c, YMD_PATTERN, 3).try_cast("int").isNotNull()
-    )
-    return F.coalesce(c.rlike(YMD_PATTERN) & parts_fit, F.lit(False))
+    """True when ``lenient_date`` reads the text as a date."""
+    return lenient_date(c).isNotNull()
 
 
 @F.pandas_udf(T.StringType())

@@ -28,10 +28,14 @@ def _money(c: Column) -> Column:
 
 def normalised_tags(c: Column) -> Column:
     """Trimmed, lower-cased, distinct tags; a null list or a null tag adds none."""
-    cleaned = F.transform(F.coalesce(c, F.array().cast("array<string>")), lambda t: F.lower(F.trim(t)))
+    cleaned = F.transform(F.coalesce(c, F.array().cast("array<string>")), lambda t: F.lower(F.btrim(t, F.lit(WHITE_SPACE))))
     return F.array_distinct(F.filter(cleaned, lambda t: t.isNotNull()))
 
 
+# What is trimmed off tags: blanks, tabs and line ends.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 # Longest tag list whose subsets are enumerated for the tag index (2^n - 1 subsets each).
 MAX_SUBSET_TAGS = 8
 _SUBSET_SEP = "\u0001"
@@ -54,30 +58,30 @@ def match_by_tags(authors: DataFrame, ads: DataFrame, k: int = 10) -> DataFrame:
     keeps only its ``k`` best ads by (bid, ad id). If an ad is missing from the list of
     the tags it shares with an author, ``k`` ads that share at least those tags rank
     ahead of it. So each author's candidates are the lists of its own tag subsets,
-    scored by their true overlap. When tag lists are too long to enumerate subsets,
-    authors and ads meet by an equi-join on the tag instead.
+    scored by their true overlap. Only authors and ads whose own tag list is too long to
+    enumerate its subsets meet by an equi-join on the tag instead.
     """
     a = authors.select("author_id", F.array_sort(normalised_tags(F.col("tags"))).alias("a_tags"))
     d = ads.select("ad_id", "bid_cpm", F.array_sort(normalised_tags(F.col("tags"))).alias("d_tags"))
-    longest = a.select(F.max(F.size("a_tags"))).first()[0] or 0
-    longest = max(longest, d.select(F.max(F.size("d_tags"))).first()[0] or 0)
     order = [F.desc("overlap"), F.desc("bid_cpm"), F.asc("ad_id")]
-    if longest > MAX_SUBSET_TAGS:
-        author_tags = a.select("author_id", F.explode("a_tags").alias("tag"))
-        ad_tags = d.select("ad_id", "bid_cpm", F.explode("d_tags").alias("tag"))
-        scored = author_tags.join(ad_tags, "tag").groupBy("author_id", "ad_id", "bid_cpm").agg(
-            F.count(F.lit(1)).cast("int").alias("overlap")
-        )
-    else:
-        ad_subsets = d.where(F.size("d_tags") > 0).select("ad_id", "bid_cpm", F.explode(_subset_keys(F.col("d_tags"))).alias("subset"))
-        index = top_k(ad_subsets, ["subset"], [F.desc("bid_cpm"), F.asc("ad_id")], k).select("subset", "ad_id")
-        author_subsets = a.where(F.size("a_tags") > 0).select("author_id", F.explode(_subset_keys(F.col("a_tags"))).alias("subset"))
-        candidates = author_subsets.join(index, "subset").select("author_id", "ad_id").distinct()
-        scored = (
-            candidates.join(a, "author_id")
-            .join(d, "ad_id")
-            .select("author_id", "ad_id", "bid_cpm", F.size(F.array_intersect("a_tags", "d_tags")).cast("int").alias("overlap"))
-        )
+    long_a, long_d = F.size("a_tags") > MAX_SUBSET_TAGS, F.size("d_tags") > MAX_SUBSET_TAGS
+
+    def subsets(rows: DataFrame, tags: str) -> DataFrame:
+        short = rows.where(F.size(tags).between(1, MAX_SUBSET_TAGS))
+        return short.withColumn("subset", F.explode(_subset_keys(F.col(tags)))).drop(tags)
+
+    def sharing(some_authors: DataFrame, some_ads: DataFrame) -> DataFrame:
+        author_tags = some_authors.select("author_id", F.explode("a_tags").alias("tag"))
+        return author_tags.join(some_ads.select("ad_id", F.explode("d_tags").alias("tag")), "tag").select("author_id", "ad_id")
+
+    index = top_k(subsets(d, "d_tags"), ["subset"], [F.desc("bid_cpm"), F.asc("ad_id")], k).select("subset", "ad_id")
+    candidates = subsets(a, "a_tags").join(index, "subset").select("author_id", "ad_id")
+    candidates = candidates.union(sharing(a.where(long_a), d)).union(sharing(a.where(~long_a), d.where(long_d))).distinct()
+    scored = (
+        candidates.join(a, "author_id")
+        .join(d, "ad_id")
+        .select("author_id", "ad_id", "bid_cpm", F.size(F.array_intersect("a_tags", "d_tags")).cast("int").alias("overlap"))
+    )
     ranked = top_k(scored.where(F.col("overlap") > 0), ["author_id"], order, k)
     return ranked.select("author_id", "ad_id", "overlap", F.col("rank").cast("int").alias("rank"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streamlake.functions.text import nfc, word_runs
 from streamlake.operators.joins import bounded_broadcast, neighbours
 from streamlake.operators.ranking import global_index, ordered_cumsum, top_k
-
+from streamlake.session import cut_lineage
 
 # Lines per block when numbering words across a document's lines.
 LINE_BLOCK = 1024
@@ -125,35 +125,39 @@ def skipgram_pairs(toks: DataFrame, c: int = 5) -> DataFrame:
     return window_pairs(toks, c)
 
 
-def unigram_slots(vocab: DataFrame, power: float = 0.75, slots: int = 1 << 20) -> DataFrame:
-    """A table of ``slots`` rows, word w filling a share count(w)^power / sum of count^power.
+def unigram_ranges(vocab: DataFrame, power: float = 0.75) -> DataFrame:
+    """``(word, first, past)``: word w owns a share count(w)^power / sum of count^power of whole numbers from 0.
 
-    Slot boundaries come from a running sum of the weights in index order, computed
-    without a single-task window; a uniform slot number then draws a word by equi-join.
+    Weights are whole numbers of millionths, at least one, so the ranges join without gaps.
+    The running sum follows index order and needs no single-task window.
     """
-    weighted = vocab.select("word", "idx", F.pow(F.col("count"), F.lit(power)).alias("w"))
-    total = weighted.agg(F.sum("w")).scalar()
-    cum = ordered_cumsum(weighted, [F.asc("idx")], F.col("w"), "cum")
-    lo = F.floor((F.col("cum") - F.col("w")) / total * F.lit(slots)).cast("long")
-    hi = F.floor(F.col("cum") / total * F.lit(slots)).cast("long")
-    ranged = cum.select("word", lo.alias("lo"), F.least(hi, F.lit(slots)).alias("hi")).where(F.col("hi") > F.col("lo"))
-    return ranged.select("word", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("slot"))
+    weight = F.greatest(F.round(F.pow(F.col("count"), F.lit(power)) * 1_000_000).cast("long"), F.lit(1))
+    cum = ordered_cumsum(vocab.select("word", "idx", weight.alias("w")), [F.asc("idx")], F.col("w"), "past")
+    return cum.select("word", (F.col("past") - F.col("w")).alias("first"), "past")
 
 
 def negative_samples(pairs: DataFrame, vocab: DataFrame, k: int = 5, seed: int = 1, slots: int = 1 << 20) -> DataFrame:
-    """``k`` noise words per pair from the unigram distribution to the 3/4 power, fixed by ``seed``."""
-    table = unigram_slots(vocab, 0.75, slots)
+    """``k`` noise words per pair from the unigram distribution to the 3/4 power, fixed by ``seed``.
+
+    A draw is a whole number, and its word the one whose range holds it. Numbers are cut into
+    ``slots`` equal pieces, so draw and word meet by an equi-join on the piece; rare words share one.
+    """
+    ranges = cut_lineage(unigram_ranges(vocab))
+    total = ranges.agg(F.max("past")).first()[0] or 1
+    width = total // slots + 1
+    piece = F.explode(F.sequence(F.floor(F.col("first") / width), F.floor((F.col("past") - 1) / width)))
+    table = bounded_broadcast(ranges.select("word", "first", "past", piece.alias("slot")), 2 * slots)
     drawn = pairs.select("doc_id", "pos", "offset", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("sample"))
-    slot = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "pos", "offset", "sample"), F.lit(slots))
-    joined = drawn.withColumn("slot", slot).join(F.broadcast(table), "slot")
+    number = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "pos", "offset", "sample"), F.lit(total).cast("long"))
+    drawn = drawn.withColumn("number", number).withColumn("slot", F.floor(F.col("number") / width))
+    joined = drawn.join(table, "slot").where((F.col("number") >= F.col("first")) & (F.col("number") < F.col("past")))
     return joined.select("doc_id", "pos", "offset", F.col("sample").cast("int").alias("sample"), F.col("word").alias("noise"))
 
 
-def sentences(toks: DataFrame, max_len: int = 1000) -> DataFrame:
-    """Each document's words in order, cut into runs of at most ``max_len`` words."""
-    chunk = F.floor(F.col("pos") / max_len)
-    grouped = toks.groupBy("doc_id", chunk.alias("chunk")).agg(F.sort_array(F.collect_list(F.struct("pos", "word"))).alias("s"))
-    return grouped.select("doc_id", "chunk", F.transform("s", lambda x: x["word"]).alias("words"))
+def sentences(toks: DataFrame) -> DataFrame:
+    """Each document's words in order."""
+    grouped = toks.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pos", "word"))).alias("s"))
+    return grouped.select("doc_id", F.transform("s", lambda x: x["word"]).alias("words"))
 
 
 def idf(toks: DataFrame) -> DataFrame:

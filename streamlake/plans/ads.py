@@ -223,7 +223,8 @@ def ad_serving_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One delivery view: a stored batch view of older events plus a streaming speed view.
 
     Events received before the cutoff are counted by a batch job and stored; later
-    events are counted by a stream (replays dropped with a watermark on arrival time).
+    events are counted by a stream. Replays are dropped by event id without a watermark, so
+    no event is too late to count; the stream's state holds one id per event.
     The view adds the two by (ad_id, day).
     """
     use_utc(spark)
@@ -234,7 +235,7 @@ def ad_serving_view(spark: SparkSession, sf_dir: str) -> DataFrame:
         run_folder(spark, "ad_batch_view"),
     )
     recent = table(spark, sf_dir, "ad_events", streaming=True).where(F.col("received_at") >= cutoff)
-    deduped = recent.withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["event_id"])
+    deduped = recent.dropDuplicates(["event_id"])
     speed_view = stream_to_table(_daily_delivery(deduped), "ad_speed_view", "complete")
     return ad_serving_union(batch_view, speed_view)
 
@@ -251,11 +252,11 @@ def ad_serving_union(batch_view: DataFrame, speed_view: DataFrame) -> DataFrame:
 def tumbling_event_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct ad events per one-minute event-time window and kind, read as a stream.
 
-    Replays are dropped with a watermark on arrival time, so late events by ``ts`` still
-    count in their own minute.
+    Replays are dropped by event id without a watermark: however late an event is, it counts
+    in its own minute. The stream's state holds one id per event.
     """
     use_utc(spark)
     events = table(spark, sf_dir, "ad_events", streaming=True)
-    deduped = events.withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["event_id"])
+    deduped = events.dropDuplicates(["event_id"])
     counts = tumbling_counts(deduped, "ts", ["kind"], "1 minute", "events")
     return stream_to_table(counts, "tumbling_event_counts", "complete")

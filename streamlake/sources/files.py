@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _split_file(path: str) -> tuple[str, str | None]:
-    """A streaming file source watches a folder; a single file becomes folder plus glob."""
+def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A streaming file source watches a folder; a single file becomes folder plus glob.
+
+    The path's own file system says which it is, so URIs of any store work.
+    """
     base = path.rstrip("/")
-    name = os.path.basename(base)
-    if "." in name and not os.path.isdir(base):
-        return os.path.dirname(base) or ".", name
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    system = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.exists(found) and system.getFileStatus(found).isFile():
+        return os.path.dirname(base) or ".", os.path.basename(base)
     return base, None
 
 
@@ -37,7 +41,7 @@ def scan_table(
         return reader.load(path)
     if schema is None:
         raise ValueError("a stream needs a declared schema")
-    folder, glob = _split_file(path)
+    folder, glob = _split_file(spark, path)
     reader = spark.readStream.format(fmt).schema(schema).options(**options)
     if glob is not None:
         reader = reader.option("pathGlobFilter", glob)

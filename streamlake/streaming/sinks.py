@@ -88,19 +88,26 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", **prop
 def jdbc_batch_writer(url: str, table: str, batch_col: str = "batch_id", **properties: str):
     """A ``foreachBatch`` function that writes each micro-batch idempotently.
 
-    Rows carry their batch id; a replayed batch first finds its id already present and
-    writes nothing, so the table never holds a batch twice.
+    Rows carry their batch id. A replayed batch first deletes what an earlier attempt left,
+    half-written or whole, and then writes all its rows. Database errors stop the query.
     """
     from pyspark.sql import functions as F
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        jvm = batch.sparkSession.sparkContext._jvm
+        given = jvm.java.util.Properties()
+        for name, value in properties.items():
+            given.setProperty(name, value)
+        if "driver" in properties:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(properties["driver"])
+        connection = jvm.java.sql.DriverManager.getConnection(url, given)
         try:
-            stored = spark.read.jdbc(url, table, properties=properties)
-        except Exception:  # the table does not exist before the first batch
-            stored = None
-        if stored is not None and stored.where(F.col(batch_col) == batch_id).limit(1).count() > 0:
-            return
+            names = {table, table.upper(), table.lower()}
+            if any(connection.getMetaData().getTables(None, None, name, None).next() for name in names):
+                quote = connection.getMetaData().getIdentifierQuoteString().strip()
+                connection.createStatement().executeUpdate(f"DELETE FROM {table} WHERE {quote}{batch_col}{quote} = {int(batch_id)}")
+        finally:
+            connection.close()
         batch.withColumn(batch_col, F.lit(batch_id)).write.jdbc(url, table, mode="append", properties=properties)
 
     return write
@@ -110,7 +117,8 @@ class PartitionFileWriter:
     """A ``foreach`` writer that stores each (epoch, partition) as one JSON-lines file.
 
     ``open`` returns False when that epoch's partition file already exists, so a replayed
-    epoch writes nothing twice; a file appears only once it is complete.
+    epoch writes nothing twice; a file appears only once it is complete. ``folder`` must be on
+    a mount that all executors share; elsewhere use ``to_files``.
     """
 
     def __init__(self, folder: str):

@@ -59,3 +59,15 @@ def test_tag_match_ignores_case_and_padding(spark):
     )
     got = [(r.author_id, r.ad_id, r.overlap, r.rank) for r in ad.match_by_tags(authors, ads, 10).orderBy("rank").collect()]
     assert got == [(1, 10, 2, 1), (1, 11, 1, 2)]
+
+
+def test_long_tag_lists_match_like_all_others(spark):
+    tags = [f"t{i}" for i in range(12)]
+    authors = [(1, tags[:3]), (2, tags), (3, ["\tT0 ", "other"]), (4, None)]
+    ads = [(10, Decimal("1.0"), tags[:2]), (11, Decimal("2.0"), tags), (12, Decimal("3.0"), tags[5:7]), (13, Decimal("1.0"), ["none"])]
+    found = ad.match_by_tags(
+        spark.createDataFrame(authors, "author_id long, tags array<string>"),
+        spark.createDataFrame(ads, "ad_id long, bid_cpm decimal(18,6), tags array<string>"),
+    )
+    assert sorted((r.author_id, r["rank"], r.ad_id, r.overlap) for r in found.collect()) == [
+        (1, 1, 11, 3), (1, 2, 10, 2), (2, 1, 11, 12), (2, 2, 12, 2), (2, 3, 10, 2), (3, 1, 11, 1), (3, 2, 10, 1)]

@@ -39,6 +39,10 @@ def test_lenient_date_rolls_over(spark):
         "2017-1-5": dt.date(2017, 1, 5),
         "03/02/2026": None,
         "2017-01": None,
+        "9999-12-31": dt.date(9999, 12, 31),
+        "0-01-01": None,
+        "10000-01-01": None,
+        "2017-99999999-01": None,
     }
     for text, expected in cases.items():
         assert _one(spark, lenient_date(F.col("v")), text) == expected, text

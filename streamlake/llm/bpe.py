@@ -84,12 +84,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, blo
     narrow = "<u2" if max(ranks.values()) < 1 << 16 else "<u4"
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few documents at a time, so that a batch is never held several times over.
+        for batch in (b.slice(start, 1024) for b in batches for start in range(0, len(b), 1024)):
             rows = pa.Table.from_batches([batch]).sort_by("block")
             numbers, starts = np.unique(rows["block"].to_numpy(), return_index=True)
             for number, start, end in zip(numbers, starts, [*starts[1:], len(rows)], strict=True):
                 packed = _pack(rows.slice(start, end - start).drop_columns("block"))
                 yield pa.RecordBatch.from_pydict({"block": pa.array([number], pa.int32()), "packed": [packed]})
+            pa.default_memory_pool().release_unused()
 
     def rows(texts: pa.Table) -> Iterator[list[str]]:
         for text, is_marked in zip(texts["text"], texts["marked"], strict=True):

@@ -40,40 +40,39 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def _terms(rows: DataFrame, *keys: str) -> DataFrame:
-    """``(keys, word, times)`` from rows with ``words``."""
-    return rows.select(*keys, F.explode("words").alias("word")).groupBy(*keys, "word").agg(F.count("word").alias("times"))
-
-
 def own_licenses(files: DataFrame, templates: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """``(path, license, cosine)``: the best notice found in any line of a file, for files with one.
 
-    A word weighs the more the fewer lines of all files hold it; words that no notice has count
-    as the rarest. Only lines with two words of some notice can be near one, so only their words are
-    spread out. Ties go to the first licence by name.
+    A word counts once per line. It weighs the more the fewer lines of all files hold it; words that
+    no notice has count as the rarest. The square of a cosine is then at most the share of a line's
+    words that notices have, so only lines where that share is high enough are compared.
+    Ties go to the first licence by name.
     """
-    known = templates.select("license", "notice", _words(F.col("notice")).alias("words"))
+    known = templates.select("license", "notice", F.array_distinct(_words(F.col("notice"))).alias("words"))
     vocabulary = [r[0] for r in known.select(F.explode("words")).distinct().orderBy("col").collect()]
-    lines = files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "text")).select("path", "line", _words(F.col("text")).alias("words"))
+    lines = files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = lines.select("path", "line", F.array_distinct(_words(F.col("text"))).alias("words"))
     met = F.array_intersect("words", F.array(*map(F.lit, vocabulary)).cast("array<string>"))
-    lines = stored(lines.select("path", "line", F.size("words").alias("size"), met.alias("met"), F.when(F.size(met) > 1, F.col("words")).alias("words")), "licence-lines")
-    total = lines.count()
-    seen = lines.select(F.explode("met").alias("word")).groupBy("word").agg(F.count("word").alias("lines"))
-    weight = F.log(F.lit(total + 1.0) / (F.coalesce("lines", F.lit(0)) + 1)) + 1
-    words = F.broadcast(stored(seen.select("word", weight.alias("weight")), "licence-words"))  # only words of notices
+
+    # The empty word stands for the line itself, so its count is the number of lines.
+    seen = lines.select(F.explode(F.array_append(met, F.lit(""))).alias("word")).groupBy("word").agg(F.count("word").alias("lines"))
+    counts = dict(map(tuple, seen.collect()))  # one number for each word of the notices
+    total = counts.get("", 0)
+    weights = [F.struct(F.lit(w).alias("word"), F.lit(math.log((total + 1) / (counts.get(w, 0) + 1)) + 1).alias("weight")) for w in vocabulary]
+    words = F.broadcast(files.sparkSession.range(1).select(F.inline(F.array(*weights))))
 
     def weighted(rows: DataFrame, *keys: str) -> DataFrame:
-        value = F.col("times") * F.coalesce("weight", F.lit(math.log(total + 1.0) + 1))
-        return _terms(rows, *keys).join(words, "word", "left").select(*keys, "word", value.alias("value"))
-
-    ours = weighted(known, "license", "notice")
-    ours = ours.join(ours.groupBy("notice").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm")), "notice")
-    ours = F.broadcast(ours.select("license", "notice", "word", (F.col("value") / F.col("norm")).alias("share")))
-    theirs = weighted(lines.where("words is not null"), "path", "line")
-    norms = theirs.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
-    dots = theirs.join(ours, "word").groupBy("path", "line", "license", "notice").agg(F.sum(F.col("value") * F.col("share")).alias("dot"))
-    near = dots.join(norms, ["path", "line"]).withColumn("cosine", F.col("dot") / F.col("norm")).where(F.col("cosine") >= least)
-    best = near.groupBy("path").agg(F.min(F.struct(-F.col("cosine"), "license", "cosine")).alias("best"))
+        """Each word's share of its line's or notice's length as a vector."""
+        spread = rows.select(*keys, F.explode("words").alias("word")).join(words, "word", "left")
+        spread = spread.withColumn("weight", F.coalesce("weight", F.lit(math.log(total + 1) + 1)))
+        norms = spread.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+        return spread.join(norms, list(keys)).select(*keys, "word", (F.col("weight") / F.col("norm")).alias("share"))
+
+    near = stored(lines.where(F.size(met) >= F.size("words") * least**2 - 1e-9).where(F.size("words") > 0), "licence-lines")
+    ours = F.broadcast(weighted(known, "license", "notice").withColumnRenamed("share", "own"))
+    met_words = weighted(near, "path", "line").join(ours, "word")
+    cosines = met_words.groupBy("path", "line", "license", "notice").agg(F.sum(F.col("share") * F.col("own")).alias("cosine"))
+    best = cosines.where(F.col("cosine") >= least).groupBy("path").agg(F.min(F.struct(-F.col("cosine"), "license", "cosine")).alias("best"))
     return best.select("path", "best.license", "best.cosine")
 
 

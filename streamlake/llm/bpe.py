@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: The split pattern of the rank files: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters per block. A task holds one block and the distinct pieces in it.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 16_000_000
 
 # Stands after every piece while texts travel.
 _MARK = "\x1f"
@@ -55,7 +55,7 @@ def _pieces(text: str, marked: bool, pattern: str) -> list[str]:
 def _pack(table: pa.Table) -> bytes:
     """A table as one compressed value, which takes far less room on its way than its rows would."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as stream:
         stream.write_table(table.combine_chunks())
     return sink.getvalue().to_pybytes()
 

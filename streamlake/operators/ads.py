@@ -7,6 +7,8 @@ half up to 6 decimals and the platform takes the remainder, so shares add up exa
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,16 +164,17 @@ def cap_claims(claims: DataFrame, limit: int = CLAIM_SLOTS) -> DataFrame:
     )
 
 
-def best_work(capped: DataFrame, reformers: DataFrame) -> DataFrame:
-    """One work per article among accepted, submitted claims.
-
-    Highest achievement, then highest ability (nulls rank below any value), then the
-    earliest submission, then the smallest claim id.
-    """
-    cand = capped.where(F.col("accepted") & F.col("submitted_at").isNotNull()).join(
+def _submitted_works(capped: DataFrame, reformers: DataFrame) -> DataFrame:
+    """Accepted, submitted claims with their reformer's record."""
+    return capped.where(F.col("accepted") & F.col("submitted_at").isNotNull()).join(
         reformers.select(F.col("member_id").alias("reformer_id"), "achievement", "ability"), "reformer_id", "left"
     )
-    order = [
+
+
+# The better of two works sorts first: higher achievement, higher ability, earlier submission, smaller
+# claim id; nulls rank below any value.
+def _work_order() -> list[Column]:
+    return [
         F.col("achievement").isNull(),
         -F.col("achievement"),
         F.col("ability").isNull(),
@@ -179,7 +182,44 @@ def best_work(capped: DataFrame, reformers: DataFrame) -> DataFrame:
         F.col("submitted_at"),
         F.col("claim_id"),
     ]
-    return first_by(cand, ["article_id"], order, ["claim_id", "reformer_id", "submitted_at"])
+
+
+def best_work(capped: DataFrame, reformers: DataFrame) -> DataFrame:
+    """The best work per article among accepted, submitted claims."""
+    works = _submitted_works(capped, reformers)
+    return first_by(works, ["article_id"], _work_order(), ["claim_id", "reformer_id", "submitted_at"])
+
+
+def works_to_publish(claims: DataFrame, members: DataFrame, ads: DataFrame) -> DataFrame:
+    """Per article, the best work that passes every placement rule, or why nothing is published.
+
+    ``status`` is 'publish', 'rejected' when there are works but none passes, or 'waiting'
+    when no accepted claim has been submitted.
+    """
+    works = _submitted_works(cap_claims(claims), members)
+    passed = eligible_placements(claims, members, ads).where("eligible").select("claim_id")
+    publishable = works.join(passed, "claim_id").join(claims.select("claim_id", "author_id", "ad_id"), "claim_id")
+    chosen = first_by(publishable, ["article_id"], _work_order(), ["claim_id", "author_id", "reformer_id", "ad_id"])
+    none = F.lit(0).cast("bigint")
+    count = F.count(F.lit(1))
+    status = F.when(F.col("publishable") > 0, F.lit("publish")).when(F.col("works") > 0, F.lit("rejected"))
+    return (
+        claims.select("article_id")
+        .distinct()
+        .join(works.groupBy("article_id").agg(count.alias("works")), "article_id", "left")
+        .join(publishable.groupBy("article_id").agg(count.alias("publishable")), "article_id", "left")
+        .join(chosen, "article_id", "left")
+        .select(
+            "article_id",
+            F.coalesce(status, F.lit("waiting")).alias("status"),
+            F.coalesce("works", none).alias("works"),
+            F.coalesce("publishable", none).alias("publishable"),
+            "claim_id",
+            "author_id",
+            "reformer_id",
+            "ad_id",
+        )
+    )
 
 
 def claim_pool(capped: DataFrame, best: DataFrame) -> DataFrame:
@@ -223,23 +263,30 @@ def unit_prices(ads: DataFrame) -> DataFrame:
     return ads.select("ad_id", "advertiser_id", _money(F.round(F.col("bid_cpm") / F.lit(1000), 6)).alias("unit_price"))
 
 
-def charged_impressions(events: DataFrame, ads: DataFrame) -> DataFrame:
-    """Distinct impressions of known ads with their unit price and UTC day."""
-    impressions = distinct_events(events).where(F.col("kind") == "impression")
-    return impressions.join(unit_prices(ads), "ad_id").withColumn("day", utc_day("ts"))
+def charged_impressions(
+    events: DataFrame, ads: DataFrame, per: Sequence[str] = ("article_id", "author_id", "reformer_id", "day")
+) -> DataFrame:
+    """Distinct impressions of known ads, counted per ad and ``per``, with their unit price.
+
+    ``per`` names event columns, or the UTC ``day`` or ``hour_start`` of an event. Impressions are
+    counted before the ads join, so one ad with a large share of them joins as few rows.
+    """
+    impressions = distinct_events(events.where(F.col("kind") == "impression"))
+    timed = impressions.withColumns({"day": utc_day("ts"), "hour_start": utc_floor("ts", 3600)})
+    return timed.groupBy("ad_id", *per).agg(F.count(F.lit(1)).alias("impressions")).join(unit_prices(ads), "ad_id")
+
+
+def _charge() -> Column:
+    return F.col("impressions") * F.col("unit_price")
 
 
 def split_revenue(charged: DataFrame) -> DataFrame:
     """Charges per ad, article, author, reformer and day, split 30 / 40 / 30."""
-    grouped = charged.groupBy("ad_id", "article_id", "author_id", "reformer_id", "day", "unit_price").agg(
-        F.count(F.lit(1)).alias("impressions")
-    )
-    charge = _money(F.col("impressions") * F.col("unit_price"))
     author = _money(F.round(F.col("charge") * F.lit(AUTHOR_SHARE).cast("decimal(3,2)"), 6))
     reformer = F.when(
         F.col("reformer_id").isNull(), F.lit(0).cast(MONEY)
     ).otherwise(_money(F.round(F.col("charge") * F.lit(REFORMER_SHARE).cast("decimal(3,2)"), 6)))
-    shared = grouped.withColumn("charge", charge).withColumn("author_share", author).withColumn("reformer_share", reformer)
+    shared = charged.withColumn("charge", _money(_charge())).withColumn("author_share", author).withColumn("reformer_share", reformer)
     platform = _money(F.col("charge") - F.col("author_share") - F.col("reformer_share"))
     return shared.select(
         "ad_id",
@@ -257,9 +304,8 @@ def split_revenue(charged: DataFrame) -> DataFrame:
 
 def advertiser_ledger(charged: DataFrame, openings: DataFrame) -> DataFrame:
     """Daily impressions and charges per advertiser, and the balance after each day."""
-    per_ad_day = charged.groupBy("advertiser_id", "ad_id", "day", "unit_price").agg(F.count(F.lit(1)).alias("n"))
-    daily = per_ad_day.groupBy("advertiser_id", "day").agg(
-        F.sum("n").alias("impressions"), _money(F.sum(F.col("n") * F.col("unit_price"))).alias("charge")
+    daily = charged.groupBy("advertiser_id", "day").agg(
+        F.sum("impressions").alias("impressions"), _money(F.sum(_charge())).alias("charge")
     )
     running = Window.partitionBy("advertiser_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     with_open = daily.join(openings, "advertiser_id", "left")
@@ -267,6 +313,34 @@ def advertiser_ledger(charged: DataFrame, openings: DataFrame) -> DataFrame:
     return with_open.select("advertiser_id", "day", "impressions", "charge", balance.alias("balance"))
 
 
+def budget_alerts(charged: DataFrame, movements: DataFrame, openings: DataFrame) -> DataFrame:
+    """Days on which an advertiser's balance falls below zero, with the first hour after which it is.
+
+    ``charged`` holds charges per ``hour_start``. Movements add to the balance once per
+    ``movement_id``. A day counts only if it begins with a balance of zero or more. Charges and
+    payments are summed per hour first, so a running balance has one row an hour.
+    """
+    paid = movements.dropDuplicates(["movement_id"]).select(
+        "advertiser_id", utc_floor("booked_at", 3600).alias("hour_start"), F.coalesce("amount", F.lit(0)).alias("change")
+    )
+    changes = charged.select("advertiser_id", "hour_start", (-_charge()).alias("change")).unionByName(paid)
+    hourly = changes.groupBy("advertiser_id", "hour_start").agg(F.sum("change").alias("change"))
+    running = Window.partitionBy("advertiser_id").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    after = F.coalesce("opening", F.lit(0)) + F.sum("change").over(running)
+    balances = hourly.join(openings, "advertiser_id", "left").withColumn("after", after)
+    days = balances.groupBy("advertiser_id", utc_day("hour_start").alias("day")).agg(
+        F.min_by(F.col("after") - F.col("change"), "hour_start").alias("start"),
+        F.min(F.when(F.col("after") < 0, F.struct("hour_start", "after"))).alias("below"),
+    )
+    return days.where((F.col("start") >= 0) & F.col("below").isNotNull()).select(
+        "advertiser_id",
+        "day",
+        "below.hour_start",
+        _money(F.col("start")).alias("day_start_balance"),
+        _money(F.col("below.after")).alias("balance"),
+    )
+
+
 def advertiser_openings(members: DataFrame) -> DataFrame:
     return members.where(F.col("role") == "advertiser").select(
         F.col("member_id").alias("advertiser_id"), F.col("balance").alias("opening")
@@ -280,9 +354,8 @@ def settle(charged: DataFrame, ads: DataFrame, members: DataFrame) -> DataFrame:
         .unionByName(members.where(F.col("role") == "advertiser").select(F.col("member_id").alias("advertiser_id")))
         .distinct()
     )
-    per_ad = charged.groupBy("advertiser_id", "ad_id", "unit_price").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_ad.groupBy("advertiser_id").agg(
-        F.sum("n").alias("impressions"), _money(F.sum(F.col("n") * F.col("unit_price"))).alias("charged")
+    totals = charged.groupBy("advertiser_id").agg(
+        F.sum("impressions").alias("impressions"), _money(F.sum(_charge())).alias("charged")
     )
     opening = _money(F.coalesce(F.col("opening"), F.lit(0)))
     charged_total = _money(F.coalesce(F.col("charged"), F.lit(0)))

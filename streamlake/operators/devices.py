@@ -43,15 +43,16 @@ def checked_lines(feed: DataFrame, sep: str | None = None, line_col: str = "line
     return with_fields.withColumn("reason", reason)
 
 
-def parse_devices(feed: DataFrame, sep: str | None = None, line_col: str = "line") -> DataFrame:
+def parse_devices(feed: DataFrame, sep: str | None = None, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Valid readings as ``feed_id, device, type, signal, time``, fields bound by name.
 
-    Fields beyond the fourth are ignored; text is kept exactly; dates roll over.
+    Fields beyond the fourth are ignored; text is kept exactly; dates roll over. ``keep`` names
+    columns of the feed to carry along.
     """
-    return valid_readings(checked_lines(feed, sep, line_col))
+    return valid_readings(checked_lines(feed, sep, line_col), keep)
 
 
-def valid_readings(checked: DataFrame) -> DataFrame:
+def valid_readings(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Readings of lines already checked by ``checked_lines``."""
     f = F.col("fields")
     return checked.where(F.col("reason").isNull()).select(
@@ -60,6 +61,7 @@ def valid_readings(checked: DataFrame) -> DataFrame:
         field_at(f, 1).alias("type"),
         parse_number(field_at(f, 2)).alias("signal"),
         lenient_date(field_at(f, 3)).alias("time"),
+        *keep,
     )
 
 
@@ -115,6 +117,15 @@ def daily_signal(readings: DataFrame) -> DataFrame:
     )
 
 
+def latest_by_device(readings: DataFrame) -> DataFrame:
+    """``(device, latest, readings)``: the reading that arrived last, and how many there are.
+
+    Ties go to the larger ``feed_id``, so the order in which readings are seen plays no part.
+    """
+    latest = F.struct("arrived_at", "feed_id", "type", "signal", "time")
+    return readings.groupBy("device").agg(F.max(latest).alias("latest"), F.count(F.lit(1)).alias("readings"))
+
+
 def running_count_by(stream: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Running count per key of a stream; emit it in complete or update mode."""
     return count_by(stream, keys, name)

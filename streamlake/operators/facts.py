@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlake.functions.time import utc_day
 from streamlake.operators.ranking import last_by
 
 PROFILE_ATTRIBUTES = ("readers", "rating", "ability", "achievement", "balance")
@@ -54,6 +55,51 @@ def recompute_view(facts: DataFrame, bad: Column, keys: Sequence[str] = ("entity
     return current_state(facts, keys, exclude=bad)
 
 
+def value_spans(facts: DataFrame, keys: Sequence[str] = ("entity_id", "attr")) -> DataFrame:
+    """Every value a key has held, with the span ``[valid_from, valid_to)`` in which it held.
+
+    The next fact of the key ends a span, deletes included; an open span has a null end. Of
+    several facts at one instant the largest ``fact_id`` counts. Spans are closed within days
+    first and then across them, so a key with very many facts is spread over its days.
+    """
+    counting = last_by(facts, [*keys, "ts"], [F.col("fact_id")], ["op", "value", "fact_id"]).withColumn("_day", utc_day("ts"))
+    days = counting.groupBy(*keys, "_day").agg(F.min("ts").alias("_first"))
+    next_day = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_day")).alias("_next_day")
+    later = F.lead("ts").over(Window.partitionBy(*keys, "_day").orderBy("ts"))
+    spans = counting.withColumn("_next", later).join(days.select(*keys, "_day", next_day), [*keys, "_day"])
+    return spans.where(F.col("op") != "delete").select(
+        *keys, "value", F.col("ts").alias("valid_from"), F.coalesce("_next", "_next_day").alias("valid_to"), "fact_id"
+    )
+
+
+def writer_impact(facts: DataFrame, bad: Column, keys: Sequence[str] = ("entity_id", "attr")) -> DataFrame:
+    """Keys whose current value comes from a bad fact: that fact, and what a repair puts in its place.
+
+    Both winners, over all facts and over the good ones, come from one partially aggregated pass.
+    """
+    fact = F.struct("ts", "fact_id", "op", "value", F.coalesce(bad, F.lit(False)).alias("bad"))
+    won = facts.select(*keys, fact.alias("fact")).groupBy(*keys).agg(
+        F.max("fact").alias("shown"), F.max(F.when(~F.col("fact.bad"), F.col("fact"))).alias("good")
+    )
+    shown = F.col("shown.op") != "delete"
+    repaired = F.coalesce(F.col("good.op") != "delete", F.lit(False))
+    effect = (
+        F.when(~shown & repaired, F.lit("restored"))
+        .when(shown & ~repaired, F.lit("removed"))
+        .when(shown & repaired & ~F.col("shown.value").eqNullSafe(F.col("good.value")), F.lit("changed"))
+        .otherwise(F.lit("same"))
+    )
+    return won.where("shown.bad").select(
+        *keys,
+        F.col("shown.fact_id").alias("bad_fact_id"),
+        F.col("shown.ts").alias("bad_since"),
+        F.when(shown, F.col("shown.value")).alias("shown_value"),
+        F.when(repaired, F.col("good.fact_id")).alias("good_fact_id"),
+        F.when(repaired, F.col("good.value")).alias("repaired_value"),
+        effect.alias("effect"),
+    )
+
+
 def profile_updates(facts: DataFrame) -> DataFrame:
     """Winning facts pivoted to one row per member, with a presence flag per attribute."""
     won = winning_facts(facts)

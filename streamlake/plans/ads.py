@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from streamlake.functions.time import utc_day
 from streamlake.operators import ads as ad
-from streamlake.plans.common import stream_to_table
+from streamlake.plans.common import stream_to_state
 from streamlake.session import run_folder, use_utc
 from streamlake.sources.tables import table
-from streamlake.streaming.windows import tumbling_counts
+from streamlake.streaming.windows import flat_windows, tumbling_counts
 
 # DuckDB statements of the same rules.
 TAG_MATCHED_ADS_SQL = """
@@ -67,6 +67,17 @@ SELECT c.article_id, count(*) AS claims, count(*) FILTER (WHERE accepted) AS acc
        count(*) FILTER (WHERE accepted AND c.submitted_at IS NOT NULL) AS submitted,
        any_value(b.claim_id) AS chosen_claim_id, min(c.claimed_at) AS first_claim_at
 FROM capped c LEFT JOIN best b USING (article_id) GROUP BY c.article_id"""
+WORKS_TO_PUBLISH_SQL = CAPPED_CTE + ", e AS (" + ELIGIBLE_PLACEMENTS_SQL + """),
+w AS (SELECT c.article_id, c.claim_id, k.author_id, k.reformer_id, k.ad_id, coalesce(e.eligible, false) AS fit,
+             row_number() OVER (PARTITION BY c.article_id ORDER BY coalesce(e.eligible, false) DESC, m.achievement DESC NULLS LAST,
+                                m.ability DESC NULLS LAST, c.submitted_at, c.claim_id) AS place
+      FROM capped c JOIN claims k USING (claim_id) LEFT JOIN e USING (claim_id) LEFT JOIN members m ON m.member_id = c.reformer_id
+      WHERE c.accepted AND c.submitted_at IS NOT NULL)
+SELECT a.article_id, CASE WHEN bool_or(fit) THEN 'publish' WHEN count(w.claim_id) > 0 THEN 'rejected' ELSE 'waiting' END AS status,
+       count(w.claim_id) AS works, count(*) FILTER (WHERE fit) AS publishable,
+       max(w.claim_id) FILTER (WHERE fit AND place = 1), max(author_id) FILTER (WHERE fit AND place = 1),
+       max(reformer_id) FILTER (WHERE fit AND place = 1), max(ad_id) FILTER (WHERE fit AND place = 1)
+FROM (SELECT DISTINCT article_id FROM claims) a LEFT JOIN w USING (article_id) GROUP BY a.article_id"""
 
 EVENTS_CTE = """
 WITH ev AS (SELECT DISTINCT * FROM ad_events),
@@ -113,6 +124,20 @@ SELECT adv.advertiser_id, CAST(coalesce(o.balance, 0) AS DECIMAL(18,6)) AS openi
        CAST(coalesce(t.charged, 0) AS DECIMAL(18,6)) AS charged,
        CAST(coalesce(o.balance, 0) - coalesce(t.charged, 0) AS DECIMAL(18,6)) AS closing
 FROM adv LEFT JOIN opening o USING (advertiser_id) LEFT JOIN tot t USING (advertiser_id)"""
+AD_BUDGET_ALERTS_SQL = EVENTS_CTE + """
+, changes AS (
+  SELECT advertiser_id, epoch_us(ts) // 3600000000 AS h, -unit AS change FROM imp
+  UNION ALL
+  SELECT advertiser_id, epoch_us(booked_at) // 3600000000, coalesce(amount, 0) FROM (SELECT DISTINCT * FROM account_movements)),
+hourly AS (SELECT advertiser_id, h, sum(change) AS change FROM changes GROUP BY ALL),
+run AS (
+  SELECT c.advertiser_id, h, h // 24 AS d, change,
+         coalesce(o.balance, 0) + sum(change) OVER (PARTITION BY c.advertiser_id ORDER BY h) AS after
+  FROM hourly c LEFT JOIN opening o USING (advertiser_id)),
+days AS (SELECT advertiser_id, d, min_by(after - change, h) AS start, min(h) FILTER (WHERE after < 0) AS h FROM run GROUP BY ALL)
+SELECT advertiser_id, DATE '1970-01-01' + CAST(d AS INTEGER) AS day, to_timestamp(h * 3600) AS hour_start,
+       CAST(start AS DECIMAL(18,6)) AS day_start_balance, CAST(after AS DECIMAL(18,6)) AS balance
+FROM days JOIN run USING (advertiser_id, d, h) WHERE start >= 0"""
 AD_SERVING_VIEW_SQL = EVENTS_CTE + """
 SELECT ad_id, DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day,
        count(*) FILTER (WHERE kind = 'impression') AS impressions, count(*) FILTER (WHERE kind = 'click') AS clicks
@@ -168,6 +193,11 @@ def claim_pool_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ad.claim_pool(capped, ad.best_work(capped, members))
 
 
+def works_to_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which reformed work of each article goes live: the best one that passes every placement rule."""
+    return ad.works_to_publish(*_load(spark, sf_dir, "claims", "members", "ads"))
+
+
 def ad_performance_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Impressions, clicks and click rate per ad and event-time hour."""
     (events,) = _load(spark, sf_dir, "ad_events")
@@ -178,7 +208,13 @@ def ad_performance_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
 def advertiser_balances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily ledger of advertiser balances after impression charges."""
     events, ads, members = _load(spark, sf_dir, "ad_events", "ads", "members")
-    return ad.advertiser_ledger(ad.charged_impressions(events, ads), ad.advertiser_openings(members))
+    return ad.advertiser_ledger(ad.charged_impressions(events, ads, ["day"]), ad.advertiser_openings(members))
+
+
+def ad_budget_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days on which an advertiser's balance falls below zero, with the hour it happened."""
+    events, ads, members, movements = _load(spark, sf_dir, "ad_events", "ads", "members", "account_movements")
+    return ad.budget_alerts(ad.charged_impressions(events, ads, ["hour_start"]), movements, ad.advertiser_openings(members))
 
 
 def revenue_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -196,7 +232,7 @@ def member_payouts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ad_settlement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Close the period: store the daily ledger, the revenue shares and the closing balances.
 
-    Distinct impressions are priced once and kept for the three outputs.
+    Distinct impressions are counted and priced once; the counts are kept for the three outputs.
     """
     events, ads, members = _load(spark, sf_dir, "ad_events", "ads", "members")
     root = run_folder(spark, "ad_settlement")
@@ -236,7 +272,7 @@ def ad_serving_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     recent = table(spark, sf_dir, "ad_events", streaming=True).where(F.col("received_at") >= cutoff)
     deduped = recent.dropDuplicates(["event_id"])
-    speed_view = stream_to_table(_daily_delivery(deduped), "ad_speed_view", "complete")
+    speed_view = stream_to_state(_daily_delivery(deduped), "ad_speed_view", ["ad_id", "day", "impressions", "clicks"])
     return ad_serving_union(batch_view, speed_view)
 
 
@@ -259,4 +295,5 @@ def tumbling_event_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     events = table(spark, sf_dir, "ad_events", streaming=True)
     deduped = events.dropDuplicates(["event_id"])
     counts = tumbling_counts(deduped, "ts", ["kind"], "1 minute", "events")
-    return stream_to_table(counts, "tumbling_event_counts", "complete")
+    result = stream_to_state(counts, "tumbling_event_counts", ["window", "kind", "events"])
+    return flat_windows(result, ["kind", "events"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from streamlake.session import run_folder, unique_name
 from streamlake.streaming.runner import run_to_end
-from streamlake.streaming.sinks import to_files, to_query_table
+from streamlake.streaming.sinks import read_state, to_files, to_query_table, to_state
 
 
 def stream_to_table(stream: DataFrame, prefix: str, mode: str = "complete") -> DataFrame:
@@ -24,6 +24,18 @@ def stream_to_table(stream: DataFrame, prefix: str, mode: str = "complete") -> D
     return spark.table(name)
 
 
+def stream_to_state(stream: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
+    """Run an aggregating ``stream`` over all available input; its result stays in the shared folder.
+
+    For results that grow with the data. ``columns`` names the keys, then the aggregates; a
+    time window is one key.
+    """
+    spark = stream.sparkSession
+    checkpoint = run_folder(spark, f"{prefix}-checkpoint")
+    run_to_end(to_state(stream, checkpoint), unique_name(prefix))
+    return read_state(spark, checkpoint, columns)
+
+
 def stream_to_files(stream: DataFrame, prefix: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Run an append-mode ``stream`` into fresh Parquet files and read them back."""
     spark = stream.sparkSession

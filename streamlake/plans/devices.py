@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlake.operators import devices as dev
-from streamlake.plans.common import stream_to_files, stream_to_table
+from streamlake.plans.common import stream_to_files, stream_to_state, stream_to_table
 from streamlake.session import run_folder, unique_name, use_utc
 from streamlake.sources.files import spread
 from streamlake.sources.tables import table
-from streamlake.streaming.runner import await_all, fan_out, progress_metrics, progress_table, run_to_end
+from streamlake.streaming.runner import await_all, fan_out, metrics_with_offsets, progress_table, run_to_end
 from streamlake.streaming.sinks import to_files, to_query_table
 
 # DuckDB: split, check and parse every device line the way the Spark parser does.
@@ -78,6 +78,11 @@ SIGNAL_LIMIT_BREACHES_SQL = READINGS_CTE + """
 SELECT r.feed_id, r.device, r.type, r.time, r.signal, t.max_signal, r.signal - t.max_signal AS excess
 FROM readings r JOIN device_types t ON r.type = t.type
 WHERE t.max_signal IS NOT NULL AND r.signal > t.max_signal AND NOT isnan(r.signal)"""
+DEVICE_LATEST_STATE_SQL = READINGS_CTE + """
+SELECT r.device, r.feed_id, r.type, r.signal, r.time, f.arrived_at, t.category, t.unit,
+       count(*) OVER (PARTITION BY r.device) AS readings
+FROM readings r JOIN device_feed f USING (feed_id) LEFT JOIN device_types t ON r.type = t.type
+QUALIFY row_number() OVER (PARTITION BY r.device ORDER BY f.arrived_at DESC, feed_id DESC) = 1"""
 
 # The declared record of a reading.
 READING_SCHEMA = "device string, type string, signal double, time date"
@@ -167,6 +172,14 @@ def device_stream_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stream_to_table(dev.count_by(readings, ["device"]), "device_stream_count", "complete")
 
 
+def device_latest_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per device of both channels with its latest reading, described by its type."""
+    readings = dev.parse_devices(_feed(spark, sf_dir, streaming=True), keep=["arrived_at"])
+    latest = stream_to_state(dev.latest_by_device(readings), "device_latest_state", ["device", "latest", "readings"])
+    described = dev.enrich_outer(latest.select("device", "latest.*", "readings"), _types(spark, sf_dir), "type")
+    return described.select("device", "feed_id", "type", "signal", "time", "arrived_at", "category", "unit", "readings")
+
+
 def device_batch_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Batch report on tab-separated files: readings above 2.2, rejects, count and mean per type.
 
@@ -223,9 +236,9 @@ def device_feed_fan_out(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_progress_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Progress reports of a device-count stream as rows: rows, rates, durations, state."""
+    """Progress reports of a device-count stream as rows: rows, rates, durations, state, source offsets."""
     feed = _feed(spark, sf_dir, streaming=True)
     counts = dev.count_by(dev.parse_devices(feed), ["device"])
     name = unique_name("device_progress")
     query = run_to_end(to_query_table(counts, name, "complete", run_folder(spark, "device_progress")), name)
-    return progress_metrics(progress_table(spark, query.recentProgress))
+    return metrics_with_offsets(progress_table(spark, query.recentProgress))

@@ -55,6 +55,24 @@ FROM members m LEFT JOIN p USING (member_id)"""
 INCREMENTAL_EXTRACT_SQL = """
 SELECT DISTINCT * FROM car_history WHERE recorded_at > TIMESTAMPTZ '2026-03-16 00:00:00+00'"""
 
+MEMBER_ATTRIBUTE_HISTORY_SQL = """
+WITH counting AS (
+  SELECT * FROM fact_log QUALIFY row_number() OVER (PARTITION BY entity_id, attr, ts ORDER BY fact_id DESC) = 1)
+SELECT entity_id, attr, value, ts AS valid_from, valid_to, fact_id
+FROM (SELECT *, lead(ts) OVER (PARTITION BY entity_id, attr ORDER BY ts) AS valid_to FROM counting)
+WHERE op <> 'delete'"""
+FAULTY_WRITER_IMPACT_SQL = """
+WITH a AS (SELECT * FROM fact_log QUALIFY row_number() OVER (PARTITION BY entity_id, attr ORDER BY ts DESC, fact_id DESC) = 1),
+g AS (SELECT * FROM fact_log WHERE writer <> 'backfill-7'
+      QUALIFY row_number() OVER (PARTITION BY entity_id, attr ORDER BY ts DESC, fact_id DESC) = 1),
+r AS (SELECT * FROM g WHERE op <> 'delete')
+SELECT a.entity_id, a.attr, a.fact_id AS bad_fact_id, a.ts AS bad_since,
+       CASE WHEN a.op <> 'delete' THEN a.value END AS shown_value, r.fact_id AS good_fact_id, r.value AS repaired_value,
+       CASE WHEN a.op = 'delete' AND r.fact_id IS NOT NULL THEN 'restored'
+            WHEN a.op <> 'delete' AND r.fact_id IS NULL THEN 'removed'
+            WHEN a.op <> 'delete' AND a.value IS DISTINCT FROM r.value THEN 'changed' ELSE 'same' END AS effect
+FROM a LEFT JOIN r USING (entity_id, attr) WHERE a.writer = 'backfill-7'"""
+
 
 def _facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     use_utc(spark)
@@ -79,6 +97,16 @@ def repaired_entity_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def member_attribute_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every value of every member attribute with the time span it held, to query any past instant."""
+    return fx.value_spans(_facts(spark, sf_dir))
+
+
+def faulty_writer_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Member attributes whose current value came from the faulty writer, with the value after repair."""
+    return fx.writer_impact(_facts(spark, sf_dir), F.col("writer") == FAULTY_WRITER)
+
+
 def member_profile_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert current member attributes from the fact log into the stored profile table."""
     facts = _facts(spark, sf_dir)

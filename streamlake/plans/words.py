@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from streamlake.functions.time import utc_floor
 from streamlake.operators import words as wd
-from streamlake.plans.common import stream_to_table
+from streamlake.plans.common import stream_to_state, stream_to_table
 from streamlake.session import run_folder, unique_name, use_utc
 from streamlake.sources.tables import SCHEMAS, table
 from streamlake.streaming import lateness
 from streamlake.streaming.runner import run_to_end
-from streamlake.streaming.sinks import to_query_table
-from streamlake.streaming.windows import sliding_counts, sorted_windows, watermarked_counts
+from streamlake.streaming.sinks import read_state, to_query_table, to_state
+from streamlake.streaming.windows import flat_windows, sliding_counts, sorted_windows, watermarked_counts
 
 # DuckDB: the Java-style single-space split of text_lines.value.
 TOKENS_CTE = """
@@ -100,7 +100,7 @@ def timed_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def running_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running token counts of the line stream, complete mode, named query with a checkpoint."""
-    return stream_to_table(wd.word_count(_lines(spark, sf_dir, streaming=True)), "running_word_count", "complete")
+    return stream_to_state(wd.word_count(_lines(spark, sf_dir, streaming=True)), "running_word_count", ["value", "count"])
 
 
 def _stamped_words(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,8 +111,8 @@ def _stamped_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sliding_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens per 10 s window sliding every 5 s on arrival time, sorted by window then word."""
     counts = sliding_counts(_stamped_words(spark, sf_dir), "timestamp", ["word"], "10 seconds", "5 seconds")
-    result = stream_to_table(sorted_windows(counts, ["word"]), "sliding_word_count", "complete")
-    return result.orderBy("window_start", "word")
+    result = stream_to_state(sorted_windows(counts, ["word"]), "sliding_word_count", ["window", "word", "count"])
+    return sorted_windows(flat_windows(result, ["word", "count"]), ["word"])
 
 
 def watermarked_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,7 +120,8 @@ def watermarked_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = watermarked_counts(
         _stamped_words(spark, sf_dir), "timestamp", ["word"], "10 seconds", "5 seconds", "1 minute"
     )
-    return stream_to_table(counts, "watermarked_word_count", "complete")
+    result = stream_to_state(counts, "watermarked_word_count", ["window", "word", "count"])
+    return flat_windows(result, ["word", "count"])
 
 
 def restartable_word_count(spark: SparkSession, folder: str, checkpoint: str, name: str) -> DataFrame:
@@ -128,11 +129,11 @@ def restartable_word_count(spark: SparkSession, folder: str, checkpoint: str, na
 
     Call it again after new files arrive: the query resumes from the offsets and counts
     in ``checkpoint``, so no file is counted twice and none is lost. Returns the
-    complete result table of this run.
+    complete result.
     """
     lines = spark.readStream.schema(SCHEMAS["text_lines"]).parquet(folder)
-    run_to_end(to_query_table(wd.word_count(lines), name, "complete", checkpoint), name)
-    return spark.table(name)
+    run_to_end(to_state(wd.word_count(lines), checkpoint), name)
+    return read_state(spark, checkpoint, ["value", "count"])
 
 
 def running_line_total(spark: SparkSession, sf_dir: str) -> DataFrame:

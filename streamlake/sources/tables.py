@@ -31,6 +31,9 @@ SCHEMAS: dict[str, str] = {
         "blocked_members array<bigint>, ability double, achievement double, balance decimal(18,6), "
         "joined_at timestamp"
     ),
+    "account_movements": (
+        "movement_id bigint, advertiser_id bigint, kind string, amount decimal(18,6), booked_at timestamp"
+    ),
     "ads": (
         "ad_id bigint, advertiser_id bigint, brand string, ad_type string, bid_cpm decimal(18,6), "
         "tags array<string>, min_readers bigint, min_ability double, starts_at timestamp, ends_at timestamp"

@@ -158,3 +158,10 @@ def progress_offsets(progress: DataFrame) -> DataFrame:
     )
     both = broker.unionByName(files)
     return both.withColumn("advance", F.col("end_offset") - F.coalesce(F.col("start_offset"), F.lit(-1)))
+
+
+def metrics_with_offsets(progress: DataFrame) -> DataFrame:
+    """``progress_metrics`` with each trigger's list of source ``offsets``, one entry per source partition."""
+    offset = F.struct("source", "topic", "partition", "start_offset", "end_offset", "advance")
+    offsets = progress_offsets(progress).groupBy("name", "batchId").agg(F.array_sort(F.collect_list(offset)).alias("offsets"))
+    return progress_metrics(progress).join(offsets, ["name", "batchId"], "left")

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructField, StructType
 
 
 def stream_writer(
@@ -54,11 +56,32 @@ def to_query_table(df: DataFrame, name: str, mode: str, checkpoint: str | None =
     """Expose a running result as the named table ``name`` for ad hoc SQL.
 
     The table lives in driver memory, so use it only for results of bounded size
-    (per-window or per-type summaries); large results go to ``to_files``.
+    (per-window or per-type summaries); large results go to ``to_files`` or ``to_state``.
     """
     return stream_writer(df, "memory", mode, checkpoint, name=name)
 
 
+def to_state(df: DataFrame, checkpoint: str, name: str | None = None) -> DataStreamWriter:
+    """Keep a running aggregate in the query's checkpoint only, where ``read_state`` finds it.
+
+    The result is updated by every trigger and never passes through the driver.
+    """
+    return stream_writer(df, "noop", "complete", checkpoint, name=name)
+
+
+def read_state(spark: SparkSession, checkpoint: str, columns: Sequence[str]) -> DataFrame:
+    """The running counts, sums, smallest or largest values that a query's checkpoint holds now.
+
+    ``columns`` names the grouping keys and then the aggregates, in the order of the query.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    keys, values = state.schema["key"].dataType, state.schema["value"].dataType
+    # State names two counts alike, so its fields are renamed by position before they are selected.
+    names = columns[len(keys) :]
+    named = StructType([StructField(name, field.dataType) for name, field in zip(names, values, strict=True)])
+    return state.select("key", F.col("value").cast(named).alias("value")).select("key.*", "value.*").toDF(*columns)
+
+
 def to_files(
     df: DataFrame,
     path: str,
@@ -91,7 +114,6 @@ def jdbc_batch_writer(url: str, table: str, batch_col: str = "batch_id", **prope
     Rows carry their batch id. A replayed batch first deletes what an earlier attempt left,
     half-written or whole, and then writes all its rows. Database errors stop the query.
     """
-    from pyspark.sql import functions as F
 
     def write(batch: DataFrame, batch_id: int) -> None:
         jvm = batch.sparkSession.sparkContext._jvm

@@ -12,13 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _flat(counted: DataFrame, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
-    return counted.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *keys,
-        *value_cols,
-    )
+def flat_windows(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The start and end of each row's ``window``, then ``columns``."""
+    return counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *columns)
 
 
 def sliding_counts(
@@ -29,13 +25,13 @@ def sliding_counts(
     Rows with a null time fall in no window.
     """
     counted = df.groupBy(F.window(F.col(ts), size, slide), *keys).agg(F.count(F.lit(1)).alias(count_col))
-    return _flat(counted, keys, [count_col])
+    return flat_windows(counted, [*keys, count_col])
 
 
 def tumbling_counts(df: DataFrame, ts: str, keys: Sequence[str], size: str, count_col: str = "count") -> DataFrame:
     """Rows per non-overlapping window and key."""
     counted = df.groupBy(F.window(F.col(ts), size), *keys).agg(F.count(F.lit(1)).alias(count_col))
-    return _flat(counted, keys, [count_col])
+    return flat_windows(counted, [*keys, count_col])
 
 
 def watermarked_counts(

@@ -71,3 +71,21 @@ def test_long_tag_lists_match_like_all_others(spark):
     )
     assert sorted((r.author_id, r["rank"], r.ad_id, r.overlap) for r in found.collect()) == [
         (1, 1, 11, 3), (1, 2, 10, 2), (2, 1, 11, 12), (2, 2, 12, 2), (2, 3, 10, 2), (3, 1, 11, 1), (3, 2, 10, 1)]
+
+
+def test_budget_alert_names_the_first_hour_below_zero(spark):
+    def at(day, hour):
+        return dt.datetime(2026, 3, day, hour, 30, tzinfo=UTC)
+
+    # One dollar an hour on three hours of the 5th, from an opening balance of 1.5; a payment on the 6th comes twice.
+    charged = spark.createDataFrame(
+        [(100, at(5, h).replace(minute=0), 1000, Decimal("0.001")) for h in (3, 4, 9)] + [(100, at(6, 8).replace(minute=0), 1000, Decimal("0.002"))],
+        "advertiser_id long, hour_start timestamp, impressions long, unit_price decimal(18,6)",
+    )
+    movements = spark.createDataFrame(
+        [(1, 100, Decimal("2"), at(5, 20)), (1, 100, Decimal("2"), at(5, 20)), (2, 100, None, at(6, 1))],
+        "movement_id long, advertiser_id long, amount decimal(18,6), booked_at timestamp",
+    )
+    openings = spark.createDataFrame([(100, Decimal("1.5"))], "advertiser_id long, opening decimal(18,6)")
+    alerts = [tuple(r)[1:] for r in ad.budget_alerts(charged, movements, openings).orderBy("day").collect()]
+    assert [(d.day, h.hour, float(start), float(end)) for d, h, start, end in alerts] == [(5, 4, 1.5, -0.5), (6, 8, 0.5, -1.5)]

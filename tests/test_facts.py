@@ -49,3 +49,26 @@ def test_profile_merge_is_idempotent(spark):
     assert got == {7: (13, 4.0, None, None), 8: (None, None, None, 1.0), 9: (3, 2.0, None, None)}
     twice = fx.merge_profiles(once, updates)
     assert sorted(twice.collect()) == sorted(once.collect())
+
+
+def test_spans_of_values_end_with_the_next_fact(spark):
+    spans = {(r.entity_id, r.attr, r.fact_id): (r.value, r.valid_from.day, r.valid_to and r.valid_to.day) for r in fx.value_spans(_facts(spark)).collect()}
+    assert spans == {
+        (7, "rating", 1): (3.0, 2, 4),
+        (7, "rating", 2): (4.0, 5, None),
+        (7, "readers", 5): (12.6, 3, None),
+        (8, "ability", 7): (2.0, 1, 6),
+    }
+
+
+def test_writer_impact_names_the_value_after_repair(spark):
+    facts = [
+        (1, 1, "a", "upsert", 1.0, ts(1), "good"), (2, 1, "a", "upsert", 2.0, ts(2), "bad"),
+        (3, 2, "a", "upsert", 1.0, ts(1), "good"), (4, 2, "a", "delete", None, ts(2), "bad"),
+        (5, 3, "a", "upsert", 1.0, ts(1), "bad"),
+        (6, 4, "a", "upsert", None, ts(1), "good"), (7, 4, "a", "upsert", None, ts(1), "bad"),
+        (8, 5, "a", "upsert", 1.0, ts(1), "bad"), (9, 5, "a", "upsert", 1.0, ts(2), "good"),
+    ]
+    rows = spark.createDataFrame(facts, _facts(spark).schema)
+    got = {r.entity_id: (r.bad_fact_id, r.good_fact_id, r.effect) for r in fx.writer_impact(rows, F.col("writer") == "bad").collect()}
+    assert got == {1: (2, 1, "changed"), 2: (4, 3, "restored"), 3: (5, None, "removed"), 4: (7, 6, "same")}

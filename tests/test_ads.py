@@ -89,3 +89,18 @@ def test_budget_alert_names_the_first_hour_below_zero(spark):
     openings = spark.createDataFrame([(100, Decimal("1.5"))], "advertiser_id long, opening decimal(18,6)")
     alerts = [tuple(r)[1:] for r in ad.budget_alerts(charged, movements, openings).orderBy("day").collect()]
     assert [(d.day, h.hour, float(start), float(end)) for d, h, start, end in alerts] == [(5, 4, 1.5, -0.5), (6, 8, 0.5, -1.5)]
+
+
+def test_scores_move_toward_the_click_rate(spark):
+    members = spark.createDataFrame(
+        [(1, "author", 2.0, None), (2, "author", 4.0, None), (3, "author", 3.0, None), (9, "reformer", None, 5.0)],
+        "member_id long, role string, rating double, ability double",
+    )
+    # Author 1 gets no click on two impressions, author 2 one on two; author 3 and the reformer have no events.
+    events = spark.createDataFrame(
+        [(1, 1, "impression"), (2, 1, "impression"), (3, 2, "impression"), (4, 2, "impression"), (5, 2, "click"), (5, 2, "click")],
+        "event_id long, author_id long, kind string",
+    ).selectExpr("*", "cast(null as long) as reformer_id")
+    new = {r.member_id: (r.clicks, r.new_value) for r in ad.update_scores(members, events, alpha=0.5).collect()}
+    # Targets stay between the role's lowest and highest value: 0 becomes 2, and 8 becomes 4.
+    assert new == {1: (0, 2.0), 2: (1, 4.0), 3: (0, 3.0), 9: (0, 5.0)}

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from streamlake.operators import words as wd
 from streamlake.plans.words import restartable_word_count, stream_word_counts_in_batches
 from streamlake.streaming import lateness
+from streamlake.streaming.runner import await_all, fan_out
+from streamlake.streaming.sinks import read_state, to_files, to_state
 from streamlake.streaming.windows import sliding_counts
 
 UTC = dt.timezone.utc
@@ -135,3 +137,19 @@ def test_word_count_and_totals(spark):
     total = wd.running_total(lines).first()
     assert (total.lines, total.tokens) == (4, 6)
     assert lines.select(F.lit(1)).count() == 4
+
+
+def test_queries_on_one_stream_keep_files_and_counts(spark, scratch):
+    spark.range(100).selectExpr("id", "id % 3 as kind").write.parquet(f"{scratch}/rows")
+    stream = spark.readStream.schema("id long, kind long").parquet(f"{scratch}/rows")
+    counts = (F.count_if(F.col("id") < 50).alias("low"), F.count_if(F.col("id") >= 50).alias("high"))
+    branches = {
+        "copies": lambda s: to_files(s, f"{scratch}/copies", f"{scratch}/copies-state"),
+        "kinds": lambda s: to_state(s.groupBy("kind").agg(*counts), f"{scratch}/kinds"),
+    }
+    running = fan_out(stream, branches)
+    await_all(running)
+    assert {name: query.name for name, query in running.items()} == {"copies": "copies", "kinds": "kinds"}
+    assert spark.read.parquet(f"{scratch}/copies").count() == 100
+    kinds = read_state(spark, f"{scratch}/kinds", ["kind", "low", "high"])
+    assert sorted(map(tuple, kinds.collect())) == [(0, 17, 17), (1, 17, 16), (2, 16, 17)]

@@ -88,3 +88,10 @@ def test_senses_split_planted_contexts(spark):
     even = {got[("bank", i)] for i in range(80) if not i % 2}
     assert len(odd) == 1 and len(even) == 1 and odd != even
     assert got[("lone", 999)] == 0
+
+
+def test_combined_vectors_add_or_concatenate(spark):
+    one = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [0.0, 0.0])], "word string, vector array<double>")
+    two = spark.createDataFrame([("a", [3.0, 5.0])], "word string, vector array<double>")
+    assert [tuple(r) for r in vx.combine_vectors(one, two).collect()] == [("a", [4.0, 7.0])]
+    assert [tuple(r) for r in vx.combine_vectors(one, two, "concat").collect()] == [("a", [1.0, 2.0, 3.0, 5.0])]

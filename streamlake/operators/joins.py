@@ -4,13 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a side only after checking it has at most ``max_rows`` rows; otherwise shuffle-join it."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
+
+
+def _width(field: StructField) -> Column:
+    """About how many bytes a value takes."""
+    kind, value = field.dataType, F.col(f"`{field.name}`")
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.octet_length(value)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.size(value) * 8
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        return F.octet_length(F.to_json(value))
+    return F.lit(8)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000, max_bytes: int = 1 << 27) -> DataFrame:
+    """Broadcast a side only after checking its rows and their size; a larger one is shuffle-joined."""
+    size = sum((F.coalesce(_width(f), F.lit(0)).cast("long") for f in df.schema.fields), F.lit(0))
+    rows, held = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    return F.broadcast(df) if rows <= max_rows and (held or 0) <= max_bytes else df
 
 
 def neighbours(

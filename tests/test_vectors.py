@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from streamlake.operators import classify as cl
 from streamlake.operators import vectors as vx
+from streamlake.operators.joins import bounded_broadcast
 
 
 def _brute_top(vecs, k):
@@ -48,6 +49,23 @@ def test_window_features_pad_with_zeros(spark):
     assert 2 not in got
 
 
+def test_context_sums_cover_words_without_a_vector(spark):
+    toks = spark.createDataFrame([(1, 0, "a"), (1, 1, "zz"), (1, 2, "b"), (1, 9, "a"), (2, 1, "b")], "doc_id long, pos int, word string")
+    vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [3.0, 4.0])], "word string, vector array<double>")
+    vocab = toks.select("word").distinct()
+    got = {(r.doc_id, r.pos): (r.center, r.n_context, r.context_sum) for r in vx.cbow_contexts(toks, vocab, vectors, 2).collect()}
+    assert got == {(1, 0): ("a", 1, [3.0, 4.0]), (1, 1): ("zz", 2, [4.0, 6.0]), (1, 2): ("b", 1, [1.0, 2.0])}
+
+
+def test_broadcast_only_below_both_bounds(spark):
+    rows = spark.createDataFrame([("a", [1.0] * 50, [("x", 1)])] * 4, "word string, vector array<double>, more array<struct<k: string, n: int>>")
+
+    def hinted(**bounds):
+        return "broadcast" in bounded_broadcast(rows, **bounds)._jdf.queryExecution().logical().toString()
+
+    assert hinted() and not hinted(max_rows=3) and not hinted(max_bytes=1000)
+
+
 def test_softmax_beats_majority(spark):
     rng = np.random.default_rng(0)
     rows = []

@@ -48,7 +48,7 @@ def training_examples(talks: DataFrame) -> DataFrame:
         "conv_id", "place", text.alias("text"),
         (F.length(text) - F.length("own.piece") + head + 1).alias("loss_start"),
         (F.length("own.piece") - head - len(CLOSE)).alias("loss_chars"),
-    )
+    )
 
 
 def read_turns(formatted: Column) -> Column:
@@ -83,4 +83,4 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return whole.join(trained, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
         "conv_id", "n_turns", "turns_sha256", F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss.cast("binary"), 256).alias("loss_sha256"), "formatted_chars",
-    )
+    )

@@ -104,7 +104,7 @@ def link_copies(vectors: DataFrame, least: float = LEAST_COSINE, tile_size: int
         met = tiles.join(F.broadcast(pairs), "tile").select(
             F.col("kind").alias("vec_id"), "copies", "embedding", "tile",
             F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"),
-        )
+        )
         schema = "vec_id long, links long, linked long"
         found = stored(met.groupBy("one", "two").applyInArrow(_compare_tiles(axes, least), schema), "vector-links")
         counted = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

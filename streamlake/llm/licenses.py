@@ -104,4 +104,4 @@ def scan(files: DataFrame, templates: DataFrame, least: float = LEAST_COSINE) ->
         F.when(noticed, "notice").when(F.col("near").isNotNull(), "inherited").alias("origin"),
         F.when(~noticed, F.col("near.above")).alias("licensed_by"),
         F.coalesce("cosine", "near.best.cosine").alias("cosine"),
-    )
+    )

@@ -66,7 +66,7 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
         run = summed.select(
             "doc_id", "doc", "at", F.count("at").over(near).cast("int").alias("size"), F.sum("words").over(near).alias("sum"),
             (F.max("at").over(near) - F.min("at").over(near) + 1).alias("span"),
-        )
+        )
         found.append(run.where((F.col("sum") >= min_words) & (F.col("span") == F.col("size"))))
         found[-1] = found[-1].select("doc_id", "doc", F.expr(first).alias("first"), "size")
     return found[0].union(found[1]).distinct()

@@ -61,7 +61,7 @@ def mix(
     targets = stored(targets.withColumn("whole", whole), "mix-targets").select(
         F.col("source").alias("of"), "source_size", "target", "whole",
         (F.col("target") - F.col("whole") * F.col("source_size")).alias("more"),
-    )
+    )
     asked = rows.withColumn("piece", F.shiftrightunsigned("place", 54))
     pieces = asked.groupBy("source", "piece").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)

@@ -88,7 +88,7 @@ def test_later_copies_of_long_runs_go(spark):
         "\n".join(["own three", *shared[:2], "end three"]),  # 40 shared words are too few
         "\n".join([shared[1], "", shared[2], shared[3]]),  # blank lines do not break a run
         None, "", "\n".join(shared + shared),
-    ]
+    ]
     got = {r.doc_id: (r.text, r.removed_lines) for r in line_runs.without_repeated_runs(documents(spark, texts)).collect()}
     assert got[0] == (texts[0], 0) and got[2] == (texts[2], 0) and got[4] == (None, 0) and got[5] == ("", 0)
     assert got[1] == ("own two\n\nend two", 3)
@@ -140,12 +140,12 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
     files = [
         ("a/LICENSE", "Terms\nReleased under the MIT License."), ("a/b/x.txt", "nothing here"), ("a/b/c/COPYING.txt", "licensed under CC BY-NC 4.0"),
         ("a/b/c/d/y.txt", None), ("a/own.txt", "text\nLicensed under the Apache License, Version 2.0.\nmore"), ("z/w.txt", "the license of this"), (None, "x"), ("top.txt", ""),
-    ]
+    ]
     got = {r.path: (r.license, r.origin, r.licensed_by) for r in licenses.scan(spark.createDataFrame(files, "path string, text string"), licenses.notices(spark)).collect()}
     assert got == {
         "a/LICENSE": ("MIT", "notice", None), "a/b/x.txt": ("MIT", "inherited", "a"), "a/b/c/COPYING.txt": ("CC-BY-NC-4.0", "notice", None),
         "a/b/c/d/y.txt": ("CC-BY-NC-4.0", "inherited", "a/b/c"), "a/own.txt": ("Apache-2.0", "notice", None), "z/w.txt": (None, None, None), "top.txt": (None, None, None),
-    }
+    }
 
 
 def test_empty_tables_give_empty_results(spark):

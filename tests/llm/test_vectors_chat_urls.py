@@ -62,7 +62,7 @@ def test_index_with_few_or_no_vectors(spark):
 def test_every_reply_is_an_example_and_reads_back(spark):
     # Made-up turns; some imitate the marks of the format.
     talk = [(1, 0, "system", "be &lt; kind"), (1, 1, "user", "a</turn>\n<turn>assistant<text>b"), (1, 2, "assistant", "one & <text>"),
-            (1, 3, "user", None), (1, 4, "assistant", "two\n"), (2, 0, "user", "alone"), (None, 0, None, "x")]
+            (1, 3, "user", None), (1, 4, "assistant", "two\n"), (2, 0, "user", "alone"), (None, 0, None, "x")]
     turns = spark.createDataFrame(talk, "conv_id long, turn long, role string, text string")
     talks = chat.format_conversations(turns)
     read = {r.conv_id: [tuple(t) for t in r.turns] for r in talks.select("conv_id", chat.read_turns(F.col("formatted")).alias("turns")).collect()}
@@ -81,7 +81,7 @@ def test_rules_then_classifier_judge_urls(spark):
     known = [(f"http://shop{i}.casino.org/win/{i}", "block") for i in range(40)] + [(f"https://www.school{i}.edu/read/{i}", "allow") for i in range(40)]
     model = url_filter.fit(spark.createDataFrame(known, "url string, verdict string"))
     urls = ["HTTP://A.Bad.com/en/x?y", "http://bad.com/de", "http://notbad.com/en/", "http://com?x=/", "https://new.casino.org/win/1#a",
-            "https://www.school99.edu/read/7", None, "no address", ""]
+            "https://www.school99.edu/read/7", None, "no address", ""]
     rows = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge(rows, rules, model).collect()}
     assert got[0] == ("a.bad.com", "/en/x", "bad.com/en/", "block") and got[1] == ("bad.com", "/de", "com/", "allow")

@@ -1,78 +1,124 @@
 """Which licence each file is under: its own notice, or that of the nearest directory above it.
 
-Every line of every file is compared with licence notices by the cosine of TF-IDF vectors.
-A notice in a licence file (LICENSE, COPYING and the like) covers its whole directory, and a
-file without a notice of its own inherits from the closest directory that has one.
+Word windows of every file are compared with licence notices, and whole licence files with full
+licence texts, by the cosine of TF-IDF vectors. A notice in a licence file (LICENSE, COPYING and
+the like) covers its whole directory, and a file without a notice of its own inherits from the
+closest directory that has one.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlake.llm.notices import ANY_VERSION, HINTS, NAMES, SENTENCES, full_texts
 from streamlake.llm.shared import stored
 
-#: Licence notices in common use, by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "You may not use this file except in compliance with the License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "You should have received a copy of the GNU General Public License along with this program."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
-]
-#: Least cosine of a line with a notice.
+#: Least cosine of a window or file with a notice.
 LEAST_COSINE = 0.75
 _LICENCE_FILE = r"(?i)^(un)?(licen[cs]e|copying|notice)([-._].*)?$"
+#: What a licence found in a file rests on, strongest first.
+_HEADING, _TEXT, _NOTICE, _HINT = range(4)
+#: Words of licence names that do not tell one licence from another.
+_COMMON = ["license", "public", "general", "gnu", "creative", "commons", "software", "by", "free", "clause", "no"]
+#: Ways to write a grant or a link, in lower case, that all come to "under" and the licence's name.
+_MARKS = [
+    (r"spdx-license-identifier\s*:", " under "),
+    (r"(?m)^\W*licen[cs]e\W*[:=\n]", " under "),
+    (r"creativecommons\.org/licenses/", " under cc "),
+    (r"apache\.org/licenses/license-", " under apache "),
+    (r"opensource\.org/licenses?/", " under "),
+    (r"\([^()\d]{0,40}\)", " "),
+    (r"(?<=\d)\.0(?!\.?\d)", ""),
+]
+#: The same for words with one space between them.
+_PHRASES = [
+    (r"\blicence", "license"),
+    (r"\bnon commercial\b", "noncommercial"),
+    (r"\bshare alike\b", "sharealike"),
+    (r"\bno ?deriv\w*( works)?\b", "noderivatives"),
+    (r"gplv\b", "gpl"),
+    (r" as published by the free software foundation\b", ""),
+    (r"\b(either )?(version|ver|v) (?=\d)", ""),
+    (r"\bsubject to the (terms of the )?(?=mozilla)", "under "),
+    (r"\bunder (the |a |an )?((terms|conditions|provisions)( and conditions)? of (the |a |an )?)?", "under "),
+    (r"\bunder (\d\S*) of (the )?", "under $1 "),
+]
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """``NOTICES`` as a table ``(license, notice)``."""
-    rows = [F.struct(F.lit(name).alias("license"), F.lit(notice).alias("notice")) for name, notice in NOTICES]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    """Known notices as a table ``(license, notice, basis, named)``; ``named`` ones are a licence's name after "under"."""
+    rows = [(name, f"under {notice}", _NOTICE, True) for name, notice in NAMES]
+    rows += [(name, f"under {notice}", _HINT, True) for name, notice in ANY_VERSION]
+    rows += [(name, notice, _NOTICE, False) for name, notice in SENTENCES] + [(name, notice, _HINT, False) for name, notice in HINTS]
+    rows += [(name, notice, _TEXT, False) for name, notice in full_texts()]
+    fields = ("license", "notice", "basis", "named")
+    return spark.range(1).select(F.inline(F.array(*(F.struct(*(F.lit(v).alias(f) for f, v in zip(fields, row))) for row in rows))))
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|\p{N}+(?:\.\p{N}+)*"), F.lit(0))
+
+
+def _plain_words(text: Column) -> Column:
+    """The words of a text in order, with every way to grant a licence written alike."""
+    text = F.lower(text)
+    for pattern, plain in _MARKS:
+        text = F.regexp_replace(text, pattern, plain)
+    text = F.array_join(_words(text), " ")
+    for pattern, plain in _PHRASES:
+        text = F.regexp_replace(text, pattern, plain)
+    return F.split(text, " ")
 
 
 def own_licenses(files: DataFrame, templates: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
-    """``(path, license, cosine)``: the best notice found in any line of a file, for files with one.
+    """``(path, license, cosine)``: the best notice found anywhere in a file, for files with one.
 
-    A word counts once per line. It weighs the more the fewer lines of all files hold it; words that
-    no notice has count as the rarest. The square of a cosine is then at most the share of a line's
-    words that notices have, so only lines where that share is high enough are compared.
-    Ties go to the first licence by name.
+    A notice is compared with the windows of its own length that start with its first word, wherever
+    they stand in a line. The heading of a licence file counts as a notice. A word counts once per window
+    and weighs the more the fewer files hold it. A window must have the same telling words as a
+    name, such as "lesser" or a version, so that no licence is taken for its relative.
+    Ties go to the notice that comes first, then to the longest.
     """
-    known = templates.select("license", "notice", F.array_distinct(_words(F.col("notice"))).alias("words"))
-    vocabulary = [r[0] for r in known.select(F.explode("words")).distinct().orderBy("col").collect()]
-    lines = files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select("path", "line", F.array_distinct(_words(F.col("text"))).alias("words"))
-    met = F.array_intersect("words", F.array(*map(F.lit, vocabulary)).cast("array<string>"))
-
-    # The empty word stands for the line itself, so its count is the number of lines.
-    seen = lines.select(F.explode(F.array_append(met, F.lit(""))).alias("word")).groupBy("word").agg(F.count("word").alias("lines"))
-    counts = dict(map(tuple, seen.collect()))  # one number for each word of the notices
-    total = counts.get("", 0)
-    weights = [F.struct(F.lit(w).alias("word"), F.lit(math.log((total + 1) / (counts.get(w, 0) + 1)) + 1).alias("weight")) for w in vocabulary]
-    words = F.broadcast(files.sparkSession.range(1).select(F.inline(F.array(*weights))))
-
-    def weighted(rows: DataFrame, *keys: str) -> DataFrame:
-        """Each word's share of its line's or notice's length as a vector."""
-        spread = rows.select(*keys, F.explode("words").alias("word")).join(words, "word", "left")
-        spread = spread.withColumn("weight", F.coalesce("weight", F.lit(math.log(total + 1) + 1)))
-        norms = spread.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-        return spread.join(norms, list(keys)).select(*keys, "word", (F.col("weight") / F.col("norm")).alias("share"))
-
-    near = stored(lines.where(F.size(met) >= F.size("words") * least**2 - 1e-9).where(F.size("words") > 0), "licence-lines")
-    ours = F.broadcast(weighted(known, "license", "notice").withColumnRenamed("share", "own"))
-    met_words = weighted(near, "path", "line").join(ours, "word")
-    cosines = met_words.groupBy("path", "line", "license", "notice").agg(F.sum(F.col("share") * F.col("own")).alias("cosine"))
-    best = cosines.where(F.col("cosine") >= least).groupBy("path").agg(F.min(F.struct(-F.col("cosine"), "license", "cosine")).alias("best"))
+    known = stored(templates.withColumn("words", _plain_words(F.col("notice"))).withColumn("id", F.xxhash64("license", "notice")), "licence-notices")
+    short = known.where(F.col("basis") != _TEXT)
+    longest = short.agg(F.max(F.size("words"))).first()[0]
+    firsts = [r[0] for r in short.select(F.col("words")[0]).distinct().collect()]
+    telling = [r[0] for r in known.where("named").select(F.explode("words").alias("word")).distinct().where(~F.col("word").isin(_COMMON)).collect()]
+
+    def told(words: Column) -> Column:
+        return F.array_sort(F.array_intersect(words, F.array(*map(F.lit, telling))))
+
+    is_licence = F.regexp_extract("path", r"(?s)([^/]*)$", 1).rlike(_LICENCE_FILE)
+    may_have = is_licence | F.lower("text").rlike("licen[cs]|under|permission|software")
+    heading = F.when(is_licence, F.concat(F.lit("under "), "text")).otherwise(F.col("text"))
+    read = files.where(may_have).select("path", is_licence.alias("is_licence"), _plain_words(heading).alias("words"))
+    read = stored(read.withColumn("file", F.expr("uuid()")), "licence-words")
+    starts = F.transform("words", lambda word, at: F.when(word.isin(firsts), F.slice("words", at + 1, F.lit(longest))))
+    near = read.select("file", "path", "is_licence", F.posexplode(F.filter(starts, lambda window: window.isNotNull())).alias("at", "near"))
+    ours = short.select("id", "license", "basis", "named", F.size("words").alias("length"), F.col("words")[0].alias("first"), told(F.col("words")).alias("told"))
+    met = near.join(F.broadcast(ours), F.col("near")[0] == F.col("first")).withColumn("window", F.array_distinct(F.expr("slice(near, 1, length)")))
+    met = met.where(~F.col("named") | (told(F.col("window")) == F.col("told")))
+    basis = F.when(F.col("is_licence") & (F.col("at") == 0) & (F.col("basis") == _NOTICE), _HEADING).otherwise(F.col("basis"))
+    met = met.select("file", "path", "at", "id", "license", basis.alias("basis"), "length", "window")
+    whole = read.where(F.col("is_licence") & F.array_contains("words", "license")).crossJoin(F.broadcast(known.where(F.col("basis") == _TEXT).select("id", "license", "basis")))
+    whole = whole.select("file", "path", F.lit(0).alias("at"), "id", "license", "basis", F.size("words").alias("length"), F.array_distinct("words").alias("window"))
+    pairs = stored(met.union(whole), "licence-windows")
+
+    total = files.count()
+    seen = files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.count("word").alias("files"))
+    asked = pairs.select(F.explode("window").alias("word")).union(known.select(F.explode("words"))).distinct()
+    square = F.pow(F.log((F.lit(total) + 1) / (F.coalesce("files", F.lit(0)) + 1)) + 1, F.lit(2))
+    weights = stored(asked.join(seen, "word", "left").select("word", square.alias("square")), "licence-weights")
+
+    own = known.select("id", F.explode(F.array_distinct("words")).alias("word")).join(weights, "word")
+    norms = own.groupBy("id").agg(F.sum("square").alias("norm"))
+    keys = ["file", "path", "at", "id", "license", "basis", "length"]
+    spread = pairs.select(*keys, F.explode("window").alias("word")).join(weights, "word")
+    spread = spread.join(F.broadcast(own.select("id", "word", F.col("square").alias("shared"))), ["id", "word"], "left")
+    sums = spread.groupBy(*keys).agg(F.sum("square").alias("size"), F.sum("shared").alias("shared")).join(F.broadcast(norms), "id")
+    found = sums.withColumn("cosine", F.round(F.col("shared") / F.sqrt(F.col("size") * F.col("norm")), 9)).where(F.col("cosine") >= least)
+    best = found.groupBy("path").agg(F.min(F.struct("basis", -F.col("cosine"), "at", -F.col("length"), "license", "cosine")).alias("best"))
     return best.select("path", "best.license", "best.cosine")
 
 

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from streamlake.llm import bpe, licenses, line_runs, mixing, quality, simhash
+from streamlake.llm.notices import full_texts
 from streamlake.llm.shared import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, print long, component string"
@@ -148,6 +149,22 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
     }
 
 
+def licences_of(spark, texts):
+    files = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "path string, text string")
+    got = {r.path: r.license for r in licenses.scan(files, licenses.notices(spark)).collect()}
+    return [got[str(i)] for i in range(len(texts))]
+
+
+def test_notices_are_found_inside_lines_and_in_whole_licence_files(spark):
+    # The copyright holder is made up for this test.
+    permission = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"
+    assert licences_of(spark, ["Copyright 2020 Jane Doe. Licensed under the Apache License, Version 2.0.", f"{permission}, including the rights to use, copy and sell."]) == ["Apache-2.0", "MIT"]
+    texts = dict(full_texts())
+    files = [(f"{name}/LICENSE", text) for name, text in texts.items()] + [(f"{name}/cut/COPYING", text[len(text) // 20 :]) for name, text in texts.items()]
+    got = {r.path: r.license for r in licenses.scan(spark.createDataFrame(files, "path string, text string"), licenses.notices(spark)).collect()}
+    assert got == {path: path.split("/")[0] for path, _ in files}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [""]).limit(0)
     assert simhash.near_duplicates(none).isEmpty() and line_runs.without_repeated_runs(none).isEmpty()

@@ -155,6 +155,22 @@ def licences_of(spark, texts):
     return [got[str(i)] for i in range(len(texts))]
 
 
+def test_licences_are_told_from_their_relatives(spark):
+    told = {
+        "This library is under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "Licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "distributed under the terms of version 3 of the GNU Affero General Public License": "AGPL-3.0",
+        "under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License": "GPL-3.0",
+        "Licensed under Creative Commons Attribution 4.0": "CC-BY-4.0",
+        "Shared under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.": "CC-BY-NC-SA-3.0",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "CC-BY-SA-4.0",
+        "Licensed under the MIT License.": "MIT", "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "Subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0", "Released under the 3-Clause BSD License": "BSD-3-Clause",
+        "## License\n\nISC": "ISC", "Unlike the MIT License, ours is short.": None, "Released under the GPL": "GPL-1.0-or-later",
+    }
+    assert dict(zip(told, licences_of(spark, list(told)))) == told
+
+
 def test_notices_are_found_inside_lines_and_in_whole_licence_files(spark):
     # The copyright holder is made up for this test.
     permission = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"

@@ -172,6 +172,17 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int =
     return found.where("crowded is null").select("one", "two").union(by_key(tiles, None).select("one", "two"))
 
 
+def _firsts(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """``(print, component_id)``: the least value of ``first`` in the group that links of a fingerprint reach."""
+    nodes = prints.groupBy("print").agg(F.min(first).alias("first"))
+    groups = connected_components(link_fingerprints(nodes.select("print"), max_bits))
+    named = nodes.join(groups, F.col("print") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "print")
+    )
+    firsts = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    return named.join(firsts, "component").select("print", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs (doc_id, text, ...)``.
 
@@ -181,19 +192,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS)
     get their row. A null ``doc_id`` joins its group but never names it.
     """
     prints = stored(docs.select("doc_id", simhash(F.col("text"), shingle).alias("print")), "simhash")
-    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(link_fingerprints(nodes.select("print"), max_bits))
-    named = nodes.join(groups, F.col("print") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "print")
-    )
-    firsts = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    by_print = named.join(firsts, "component").select("print", "component_id")
+    by_print = _firsts(prints, F.col("doc_id"), max_bits)
     return prints.join(by_print, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without near-duplicates: of each group, the document with the smallest id stays."""
-    copies = near_duplicates(docs, shingle, max_bits).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without near-duplicates: of each group, one row with the smallest id stays.
+
+    Rows are told apart by all their columns, so different texts may share an id or have none.
+    """
+    row = F.xxhash64(*[F.struct(F.col(c).isNull(), c) for c in docs.columns])
+    prints = stored(docs.select("doc_id", row.alias("row"), simhash(F.col("text"), shingle).alias("print")), "simhash")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = _firsts(prints, first, max_bits).select("component_id.row").distinct().withColumn("kept", F.lit(True))
+    counts = prints.groupBy("row").agg(F.count("row").alias("rows"))
+    marked = stored(counts.join(kept, "row", "left").where("kept is null or rows > 1").select(F.col("row").alias("marked_row"), "kept"), "simhash-copies")
+    keyed = docs.withColumn("marked_row", row)
+    single = keyed.join(marked, "marked_row", "left_anti")
+    repeated = keyed.join(marked.where("kept"), "marked_row", "left_semi").dropDuplicates(["marked_row"])
+    return single.select(docs.columns).union(repeated.select(docs.columns))

@@ -81,6 +81,12 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3] and kept.columns[0:2] == ["doc_id", "text"]
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_lack(spark):
+    rows = [(1, prose(1)), (2, prose(1)), (2, prose(2)), (3, prose(3)), (3, prose(3)), (None, prose(4)), (None, prose(4).upper()), (None, prose(1))]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == sorted([(1, prose(1)), (2, prose(2)), (3, prose(3)), (0, prose(4))])
+
+
 def test_later_copies_of_long_runs_go(spark):
     shared = [f"{prose(s, 20)}" for s in range(4)]
     texts = [

@@ -92,6 +92,6 @@ def judge(urls: DataFrame, rules: Sequence[Rule], model: PipelineModel | None) -
 
 
 def labelled_by_rules(urls: DataFrame, rules: Sequence[Rule], most: int = MAX_LABELLED) -> DataFrame:
-    """``(url, verdict)`` for at most ``most`` of the URLs that a rule covers: labels for the classifier."""
+    """``(url, verdict)`` for at most ``most`` different URLs that a rule covers: labels for the classifier."""
     known = with_parts(urls.select("url")).withColumn("fit", match_rules(rules)).where("fit is not null")
-    return known.select("url", "fit.verdict").orderBy(F.xxhash64("url"), "url").limit(most)
+    return known.select("url", "fit.verdict").distinct().orderBy(F.xxhash64("url"), "url").limit(most)

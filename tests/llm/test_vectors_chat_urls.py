@@ -90,3 +90,10 @@ def test_rules_then_classifier_judge_urls(spark):
     assert all(got[i][:3] == ("", "", None) for i in (6, 7, 8))
     assert url_filter.fit(spark.createDataFrame([], "url string, verdict string")) is None
     assert {r.verdict for r in url_filter.judge(rows, [], None).collect()} == {"allow"}
+
+
+def test_labelled_urls_are_distinct(spark):
+    rules = [url_filter.Rule("com", "/", "allow"), url_filter.Rule("net", "/", "block")]
+    urls = ["http://a.com/x"] * 50 + ["http://b.net/y"] * 50
+    rows = url_filter.labelled_by_rules(spark.createDataFrame([(u,) for u in urls], "url string"), rules, most=10).collect()
+    assert sorted(map(tuple, rows)) == [("http://a.com/x", "allow"), ("http://b.net/y", "block")]

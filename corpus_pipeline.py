@@ -36,9 +36,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids)``: every text as token ids, packed as 32-bit integers."""
-    encoded = bpe.encode(docs, bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS)))
-    return encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids")
+    """``(doc_id, n_tokens, ids, decoded_sha256)``: every text as token ids, packed as 32-bit integers.
+
+    The digest is that of the text which the ids decode to, to compare with the text's own.
+    """
+    ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    decoded = F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256")
+    return bpe.encode(docs, ranks).select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", decoded)
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 """Operators on documents, against brute force over small made-up texts."""
 
+import hashlib
 import os
 import re
 
@@ -9,6 +10,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from streamlake.llm import bpe, licenses, line_runs, mixing, quality, simhash
 from streamlake.llm.notices import full_texts
 from streamlake.llm.shared import connected_components
@@ -143,6 +145,12 @@ def test_bpe_equals_the_library_and_decodes_back(spark):
     assert got == {i: (library.encode_ordinary(t or ""), t or "") for i, t in enumerate(texts)}
 
 
+def test_pipeline_ids_decode_to_its_texts(spark):
+    texts = ["plain words", "Über 日本 \n x"]
+    got = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.encode(spark, documents(spark, texts), "").collect()}
+    assert got == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts)}
+
+
 def test_licences_come_from_notices_or_the_nearest_directory(spark):
     files = [
         ("a/LICENSE", "Terms\nReleased under the MIT License."), ("a/b/x.txt", "nothing here"), ("a/b/c/COPYING.txt", "licensed under CC BY-NC 4.0"),

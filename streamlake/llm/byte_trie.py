@@ -1,0 +1,110 @@
+"""A double-array trie over bytes that numpy walks for many text positions at once."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+
+class Trie(NamedTuple):
+    """``base[state] + code[byte]`` is the next state if ``owner`` of it is ``state``; ``key`` is what ends there.
+
+    State 0 is the root. ``key`` is -1 where no key ends.
+    """
+
+    code: np.ndarray
+    base: np.ndarray
+    owner: np.ndarray
+    key: np.ndarray
+
+    def step(self, states: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The states after one more byte each; -1 where no key goes on with it."""
+        after = self.base[states] + self.code[values]
+        return np.where(self.owner[after] == states, after, -1)
+
+    def state_of(self, prefix: bytes) -> int:
+        """The state after ``prefix`` from the root, or -1."""
+        state = np.zeros(1, np.int64)
+        for value in prefix:
+            state = self.step(state, np.array([value]))
+            if state[0] < 0:
+                return -1
+        return int(state[0])
+
+
+def _nodes(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parent, last byte and key of every node but the root, level by level; ``keys`` are sorted and distinct."""
+    data = np.frombuffer(b"".join(keys), np.uint8)
+    lengths = np.fromiter(map(len, keys), np.int64, len(keys))
+    starts = np.cumsum(lengths) - lengths
+    own, at, count = np.flatnonzero(lengths > 0), np.zeros(len(keys), np.int64), 1
+    parents, values, ends = [], [], []
+    depth = 0
+    while len(own):
+        value, parent = data[starts[own] + depth], at[own]
+        new = np.ones(len(own), bool)
+        new[1:] = (value[1:] != value[:-1]) | (parent[1:] != parent[:-1])
+        node = np.cumsum(new) - 1
+        parents.append(parent[new])
+        values.append(value[new])
+        depth += 1
+        ended = lengths[own] == depth
+        key = np.full(int(node[-1]) + 1, -1, np.int32)
+        key[node[ended]] = own[ended]
+        ends.append(key)
+        at[own] = node + count
+        count += len(key)
+        own = own[~ended]
+    return np.concatenate(parents), np.concatenate(values), np.concatenate(ends)
+
+
+def build(keys: list[bytes]) -> Trie:
+    """A trie of at least one sorted, distinct, non-empty key; its size follows the keys' bytes.
+
+    Nodes with several children take random places until none collide, in rounds; those with one
+    child fill the cells left over.
+    """
+    parent, value, key = _nodes(keys)
+    nodes = len(parent) + 1
+    code = np.zeros(256, np.int32)
+    code[np.argsort(-np.bincount(value, minlength=256), kind="stable")] = np.arange(256)
+    codes = code[value]
+    children = np.bincount(parent, minlength=nodes)
+    first = np.searchsorted(parent, np.arange(nodes))
+    size = int(nodes * 1.25) + 512
+    base = np.zeros(nodes, np.int64)
+    taken = np.zeros(size + 256, np.int32)
+    taken[0] = -1
+    random = np.random.default_rng(0)
+    wide = np.flatnonzero(children > 1)
+    waiting = wide[np.argsort(-children[wide], kind="stable")]
+    while len(waiting):
+        # The widest first, while there is room.
+        trying, later = np.split(waiting, [max(64, len(waiting) // 4)])
+        base[trying] = random.integers(1, size, len(trying))
+        count = children[trying]
+        owner = np.repeat(np.arange(len(trying)), count)
+        child = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first[trying], count)
+        cells = base[trying][owner] + codes[child]
+        free = taken[cells] == 0
+        marks = owner.astype(np.int32) + 1
+        taken[cells[free]] = marks[free]
+        lost = np.zeros(len(trying), bool)
+        lost[owner[~free | (taken[cells] != marks)]] = True
+        taken[cells[free & lost[owner]]] = 0
+        kept = ~lost[owner]
+        taken[cells[kept]] = -1
+        waiting = np.concatenate([trying[lost], later])
+    single = np.flatnonzero(children == 1)
+    cells = np.flatnonzero(taken[256:] == 0)[: len(single)] + 256
+    if len(cells) < len(single):
+        cells = np.concatenate([cells, len(taken) + np.arange(len(single) - len(cells))])
+    base[single] = cells - codes[first[single]]
+    places = np.concatenate([[0], base[parent] + codes])
+    length = int(max(places.max(), base.max())) + 257
+    bases, owners, keys_at = np.zeros(length, np.int32), np.full(length, -1, np.int32), np.full(length, -1, np.int32)
+    bases[places] = base
+    owners[places[1:]] = places[parent]
+    keys_at[places[1:]] = key
+    return Trie(code, bases, owners, keys_at)

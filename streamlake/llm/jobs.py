@@ -7,8 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlake.llm import bpe, embedding_copies, line_runs, mixing, multi_index, quality, simhash, url_filter
-from streamlake.sources.files import scan_table
+from streamlake.llm import (
+    bpe,
+    embedding_copies,
+    line_runs,
+    mixing,
+    multi_index,
+    phrases,
+    quality,
+    simhash,
+    suffix_tree,
+    url_filter,
+    whitening,
+)
+from streamlake.sources.files import scan_table, spread
 
 #: The vocabulary that documents are encoded with, in the folder that TOKENIZER_DIR names.
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -85,3 +97,25 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links between all vectors with a cosine of 0.9 or more; one vector of each group is kept."""
     linked = embedding_copies.link_copies(_table(spark, folder, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four components of largest variance, scaled to unit variance.
+
+    ``deviation`` is null where it does not fit a long.
+    """
+    whitened = whitening.whiten(_table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose two or three words belong together most."""
+    return phrases.collocations(spread(_table(spark, folder, "documents").select("lang", "text")))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a suffix tree that has learned from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False)).alias("held_out")
+    docs = spread(_table(spark, folder, "documents").select("doc_id", held_out, "text"))
+    tree = suffix_tree.learn(docs.where(~F.col("held_out")))
+    return suffix_tree.score(docs, tree).withColumn("train_tokens", F.lit(tree.total).cast("long"))

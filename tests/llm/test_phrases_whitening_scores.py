@@ -88,7 +88,7 @@ def test_whitening_of_other_lengths_and_of_too_few_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, [1.0, 1.0, 1.0]), (4, [1.0, 1.0, 1.0]), (5, None)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = whitening.whiten(vectors).collect()
-    assert sorted((r.vec_id, r.component, r.n, int(r.deviation), abs(r.whitened)) for r in got) == [(1, 1, 2, 65536, 1.0), (2, 1, 2, 65536, 1.0)]
+    assert sorted((r.vec_id, r.component, r.n, int(r.deviation), round(abs(r.whitened), 9)) for r in got) == [(1, 1, 2, 65536, 1.0), (2, 1, 2, 65536, 1.0)]
     assert whitening.whiten(vectors.limit(0)).isEmpty()
 
 

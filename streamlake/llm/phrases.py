@@ -1,10 +1,10 @@
 """Collocations: phrases whose words stand together far more often than their parts apart.
 
-Counting goes in three passes over the texts. The first counts hashes of words and phrases; as a
-phrase is never more frequent than its hash, those under the minimum leave. The second
-reads the phrases of the remaining hashes, each of whose parts is as frequent. The third
-counts these candidates: they form double-array tries of bounded size that every task gets, numpy moves
-all word positions through a trie byte by byte, and the counts of all tasks are added up.
+Counting goes in three passes over the texts. The first counts the words and phrases of each hash bucket; as a
+phrase is never more frequent than its bucket, those of buckets under the minimum leave. The second
+reads the phrases that remain, if all their parts remain too. The third counts these candidates: they
+form double-array tries of bounded size that every task gets, numpy moves all word positions
+through a trie level by level, and the counts of all tasks are added up.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlake.llm import byte_trie
+from streamlake.llm import double_array
 from streamlake.llm.shared import stored
 from streamlake.llm.word_arrays import Separators, Words, mixed, slices, words_of
 from streamlake.operators.ranking import top_k
@@ -25,8 +25,8 @@ from streamlake.operators.ranking import top_k
 SEPARATORS = Separators(b" \t", b".,;:!?\n\x0b\x0c\r")
 #: Phrases in one trie. More phrases take more tries, and one more pass over the texts for each.
 TRIE_PHRASES = 3_000_000
-#: Distinct hashes that a task holds before it passes their counts on.
-HELD = 4_000_000
+#: Bucket counts that a task holds before it adds them up and passes them on.
+HELD = 2_000_000
 UNKNOWN = "und"
 
 
@@ -36,115 +36,144 @@ def _texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _windows(words: Words, langs: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length in words: where its phrases begin, as word numbers, and their hashes."""
-    hashes = words.hashes()
-    at, value = np.arange(len(hashes)), mixed(langs[words.rows], hashes)
-    for length in range(1, longest + 1):
-        if length > 1:
-            going = at + length - 1 < len(hashes)
-            at, value = at[going], value[going]
-            going = words.follows[at + length - 1]
-            at, value = at[going], value[going]
-            value = mixed(value, hashes[at + length - 1])
-        yield length, at, value
+def _hashes(words: Words, langs: pa.Array) -> np.ndarray:
+    """Hashes that tell equal words of different languages apart."""
+    own = pd.util.hash_array(langs.to_numpy(zero_copy_only=False), categorize=True).astype(np.uint64)
+    return mixed(own[words.rows], words.hashes())
 
 
-def _lang_hashes(langs: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(langs.to_numpy(zero_copy_only=False), categorize=True).astype(np.uint64)
+def _longer(words: Words, hashes: np.ndarray, at: np.ndarray, value: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases of ``length`` words that begin with those of one word less at words ``at``, and their hashes."""
+    last = at + length - 1
+    going = last < len(hashes)
+    going[going] = words.follows[last[going]]
+    return at[going], mixed(value[going], hashes[last[going]])
 
 
-def _added(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys, times = keys[order], times[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-    return keys[starts], np.add.reduceat(times, starts) if len(starts) else times
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _hash_counts(texts: DataFrame, longest: int) -> DataFrame:
-    """``(lang, hash, times)``: how often each hash occurs, and how many words a language has (null hash)."""
+def _bucket_counts(texts: DataFrame, longest: int) -> DataFrame:
+    """``(lang, bucket, times)``: how many words and phrases fall into each bucket, and the words of a language (null bucket)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, int] = {}
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def packed() -> pa.RecordBatch:
-            keys, times = _added(*map(np.concatenate, zip(*held, strict=True)))
-            return pa.RecordBatch.from_pydict({"lang": pa.nulls(len(keys), pa.string()), "hash": keys.view(np.int64), "times": times})
+            keys, times = map(np.concatenate, zip(*held, strict=True))
+            order = np.argsort(keys)
+            keys, times = keys[order], times[order]
+            starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+            times = np.add.reduceat(times, starts) if len(starts) else times
+            return pa.RecordBatch.from_pydict({"lang": pa.nulls(len(starts), pa.string()), "bucket": keys[starts], "times": times.astype(np.int64)})
 
         for part in slices(batches):
             words = words_of(part["text"], SEPARATORS)
-            langs = part["lang"]
-            for lang, times in zip(langs.to_pylist(), np.bincount(words.rows, minlength=len(part)).tolist(), strict=True):
+            for lang, times in zip(part["lang"].to_pylist(), np.bincount(words.rows, minlength=len(part)).tolist(), strict=True):
                 totals[lang] = totals.get(lang, 0) + times
-            found = np.concatenate([value for _, _, value in _windows(words, _lang_hashes(langs), longest)])
-            held.append(np.unique(found, return_counts=True))
+            hashes = _hashes(words, part["lang"])
+            at, value = np.arange(len(hashes)), hashes
+            for length in range(1, longest + 1):
+                if length > 1:
+                    at, value = _longer(words, hashes, at, value, length)
+                keys, times = np.unique(_buckets(value), return_counts=True)
+                held.append((keys, times.astype(np.int32)))
             if sum(len(keys) for keys, _ in held) > HELD:
                 yield packed()
                 held = []
         if held:
             yield packed()
         yield pa.RecordBatch.from_pydict(
-            {"lang": pa.array(totals, pa.string()), "hash": pa.nulls(len(totals), pa.int64()), "times": pa.array(totals.values(), pa.int64())}
+            {"lang": pa.array(totals, pa.string()), "bucket": pa.nulls(len(totals), pa.int32()), "times": pa.array(totals.values(), pa.int64())}
         )
 
-    return texts.mapInArrow(count, "lang string, hash long, times long").groupBy("lang", "hash").agg(F.sum("times").alias("times"))
+    return texts.mapInArrow(count, "lang string, bucket int, times long").groupBy("lang", "bucket").agg(F.sum("times").alias("times"))
 
 
-def _candidates(texts: DataFrame, hashes: np.ndarray, longest: int) -> DataFrame:
-    """``(lang, phrase)`` of every phrase whose hash is among the sorted ``hashes``."""
-    shared = texts.sparkSession.sparkContext.broadcast(hashes)
+def _candidates(texts: DataFrame, buckets: np.ndarray, longest: int) -> DataFrame:
+    """``(lang, text)`` of every phrase that has its bucket, and those of all its parts, among the sorted ``buckets``."""
+    shared = texts.sparkSession.sparkContext.broadcast(buckets)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        unseen = np.ones(len(known), bool)
+        known, seen = shared.value, np.zeros(0, np.uint64)
         for part in slices(batches):
             words = words_of(part["text"], SEPARATORS)
-            langs, phrases = [], []
-            names = part["lang"].to_pylist()
-            for length, at, value in _windows(words, _lang_hashes(part["lang"]), longest):
-                value, first = np.unique(value, return_index=True)
-                place = np.minimum(np.searchsorted(known, value), len(known) - 1)
-                new = (known[place] == value) & unseen[place]
-                unseen[place[new]] = False
-                at = at[first[new]]
-                text = words.text.tobytes()
-                phrases += [text[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at + length - 1].tolist(), strict=True)]
-                langs += [names[row] for row in words.rows[at].tolist()]
-            yield pa.RecordBatch.from_pydict({"lang": pa.array(langs, pa.string()), "phrase": pa.array(phrases, pa.binary())})
-
-    return texts.mapInArrow(read, "lang string, phrase binary").distinct()
-
-
-def _trie_counts(texts: DataFrame, langs: np.ndarray, phrases: np.ndarray) -> DataFrame:
-    """``(key, times)``: how often the phrase at each place of ``phrases`` occurs in texts of its language."""
-    keys = [lang.encode() + b"\n" + phrase for lang, phrase in zip(langs, phrases, strict=True)]
-    order = sorted(range(len(keys)), key=keys.__getitem__)
-    shared = texts.sparkSession.sparkContext.broadcast((byte_trie.build([keys[i] for i in order]), np.array(order)))
+            text, names = words.text.tobytes(), part["lang"].to_pylist()
+            hashes = _hashes(words, part["lang"])
+            at, value = np.arange(len(hashes)), hashes
+            for length in range(1, longest + 1):
+                if length > 1:
+                    # Without its first word, a phrase must remain too.
+                    remains = np.zeros(len(hashes) + 1, bool)
+                    remains[at] = True
+                    at, value = _longer(words, hashes, at, value, length)
+                    at, value = at[remains[at + 1]], value[remains[at + 1]]
+                own, first, back = np.unique(value, return_index=True, return_inverse=True)
+                keys = _buckets(own)
+                kept = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+                new = kept & ~np.isin(own, seen, assume_unique=True)
+                seen = np.concatenate([seen, own[new]])
+                heads = at[first[new]]
+                phrases = [text[a:b] for a, b in zip(words.starts[heads].tolist(), words.ends[heads + length - 1].tolist(), strict=True)]
+                langs = [names[row] for row in words.rows[heads].tolist()]
+                yield pa.RecordBatch.from_pydict({"lang": pa.array(langs, pa.string()), "text": pa.array(phrases, pa.binary())})
+                at, value = at[kept[back]], value[kept[back]]
+
+    return texts.mapInArrow(read, "lang string, text binary").distinct()
+
+
+def _paths(phrases: DataFrame, longest: int) -> pa.Table:
+    """``id`` of every phrase and the hashes of its words, 0 where it has fewer than ``longest``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            words = words_of(part["text"], SEPARATORS)
+            path = np.zeros((len(part), longest), np.uint64)
+            place = np.arange(len(words.rows)) - np.searchsorted(words.rows, words.rows)
+            path[words.rows, place] = _hashes(words, part["lang"])
+            yield pa.RecordBatch.from_pydict({"id": part["id"]} | {f"w{i}": path[:, i].view(np.int64) for i in range(longest)})
+
+    return phrases.mapInArrow(split, "id long, " + ", ".join(f"w{i} long" for i in range(longest))).toArrow()
+
+
+def _trie_counts(texts: DataFrame, paths: pa.Table) -> DataFrame:
+    """``(id, times)``: how often each phrase occurs in texts of its language."""
+    ids, *columns = (column.to_numpy() for column in paths.columns)
+    known = np.unique(np.concatenate([column[column != 0] for column in columns]).view(np.uint64))
+    # A word's number takes as many bytes, and so levels of the trie, as the number of words needs.
+    width = max(1, (len(known).bit_length() + 7) // 8)
+    keys = np.zeros((len(ids), width * len(columns)), np.uint8)
+    for i, column in enumerate(columns):
+        number = np.searchsorted(known, column.view(np.uint64)).astype(">u4")
+        keys[:, i * width : (i + 1) * width] = np.where(column[:, None] != 0, number.view(np.uint8).reshape(-1, 4)[:, 4 - width :], 0)
+    lengths = width * sum((column != 0).astype(np.int64) for column in columns)
+    shared = texts.sparkSession.sparkContext.broadcast((double_array.build(keys, lengths), known, ids))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, places = shared.value
-        times = np.zeros(len(places), np.int64)
-        roots: dict[str, int] = {}
+        trie, known, ids = shared.value
+        times = np.zeros(len(ids), np.int64)
         for part in slices(batches):
             words = words_of(part["text"], SEPARATORS)
-            names = part["lang"].to_pylist()
-            for lang in set(names) - roots.keys():
-                roots[lang] = trie.state_of(lang.encode() + b"\n")
-            state = np.array([roots[lang] for lang in names])[words.rows]
-            at, state = words.starts[state >= 0], state[state >= 0]
-            closing = np.zeros(256, bool)
-            closing[[32, *SEPARATORS.breaks]] = True
+            hashes = _hashes(words, part["lang"])
+            number = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            number = np.where(known[number] == hashes, number, -1)
+            at = np.flatnonzero(number >= 0)
+            state = np.zeros(len(at), np.int32)
             while len(at):
-                state = trie.step(state, words.text[at])
-                at, state = at[state >= 0] + 1, state[state >= 0]
+                for byte in range(width - 1, -1, -1):
+                    state = trie.step(state, number[at] >> 8 * byte & 255)
+                    at, state = at[state >= 0], state[state >= 0]
                 ended = trie.key[state]
-                ended = ended[(ended >= 0) & closing[words.text[at]]]
-                times += np.bincount(ended, minlength=len(times))
+                times += np.bincount(ended[ended >= 0], minlength=len(times))
+                at, state = at[at + 1 < len(number)] + 1, state[at + 1 < len(number)]
+                going = words.follows[at] & (number[at] >= 0)
+                at, state = at[going], state[going]
         found = np.flatnonzero(times)
-        yield pa.RecordBatch.from_pydict({"key": places[found], "times": times[found]})
+        yield pa.RecordBatch.from_pydict({"id": ids[found], "times": times[found]})
 
-    return texts.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+    return texts.mapInArrow(count, "id long, times long").groupBy("id").agg(F.sum("times").alias("times"))
 
 
 def phrase_counts(docs: DataFrame, minimum: int = 10, longest: int = 3, trie_phrases: int = TRIE_PHRASES) -> tuple[DataFrame, DataFrame]:
@@ -153,24 +182,20 @@ def phrase_counts(docs: DataFrame, minimum: int = 10, longest: int = 3, trie_phr
     A null ``lang`` counts as ``und``, a null text as empty; repeated rows count each time, other columns are ignored.
     """
     spark, texts = docs.sparkSession, _texts(docs)
-    counted = stored(_hash_counts(texts, longest).where(F.col("lang").isNotNull() | (F.col("times") >= minimum)), "phrase-hashes")
-    frequent = counted.where("lang IS NULL").select("hash")
-    shards = frequent.count() // trie_phrases + 1
-    found = []
+    counted = stored(_bucket_counts(texts, longest).where(F.col("lang").isNotNull() | (F.col("times") >= minimum)), "phrase-buckets")
+    buckets = np.sort(counted.where("lang IS NULL").select("bucket").toArrow()["bucket"].to_numpy())
+    totals = counted.where("bucket IS NULL").select("lang", F.col("times").alias("n"))
+    counts = spark.createDataFrame([], "lang string, phrase string, times long")
+    if not len(buckets):
+        return counts, totals
+    candidates = stored(_candidates(texts, buckets, longest).withColumn("id", F.monotonically_increasing_id()), "phrases")
+    shards = candidates.count() // trie_phrases + 1
     for shard in range(shards):
-        own = frequent.where(F.pmod("hash", F.lit(shards)) == shard).toPandas()["hash"].to_numpy(np.int64)
-        if not len(own):
-            continue
-        candidates = _candidates(texts, np.sort(own.view(np.uint64)), longest).toPandas()
-        times = _trie_counts(texts, candidates["lang"].to_numpy(), candidates["phrase"].to_numpy())
-        phrases = spark.createDataFrame(candidates.assign(key=np.arange(len(candidates))), "lang string, phrase binary, key long")
-        found.append(stored(phrases.join(times, "key").where(F.col("times") >= minimum).select("lang", F.col("phrase").cast("string"), "times"), "phrases"))
-    if not found:
-        found = [spark.createDataFrame([], "lang string, phrase string, times long")]
-    counts = found[0]
-    for more in found[1:]:
-        counts = counts.union(more)
-    return counts, counted.where("hash IS NULL").select("lang", F.col("times").alias("n"))
+        paths = _paths(candidates.where(F.pmod(F.xxhash64("id"), F.lit(shards)) == shard), longest)
+        if len(paths):
+            counted = stored(_trie_counts(texts, paths).where(F.col("times") >= minimum), "phrase-counts")
+            counts = counts.union(candidates.join(counted, "id").select("lang", F.col("text").cast("string"), "times"))
+    return counts, totals
 
 
 def collocations(docs: DataFrame, minimum: int = 10, longest: int = 3, inside_percent: int = 50, top: int = 2000) -> DataFrame:

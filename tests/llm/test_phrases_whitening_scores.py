@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streamlake.llm import byte_trie, phrases, suffix_tree, whitening
+from streamlake.llm import double_array, phrases, suffix_tree, whitening
 
 WORDS = ["new", "york", "city", "the", "of", "Ärger", "to", "be", "x" * 40, "a"]
 
@@ -32,11 +32,21 @@ def lower(text):
 
 def test_trie_holds_its_keys_and_no_others():
     rng = random.Random(1)
-    keys = sorted({bytes(rng.choices(b"abc \xff", k=rng.randrange(1, 9))) for _ in range(2000)})
-    trie = byte_trie.build(keys)
-    assert all(trie.key[trie.state_of(key)] == n for n, key in enumerate(keys))
+    keys = sorted({bytes(rng.choices(b"abc \xff", k=rng.randrange(1, 9))) for _ in range(2000)}, key=hash)
     others = {bytes(rng.choices(b"abcd ", k=rng.randrange(1, 9))) for _ in range(2000)} - set(keys)
-    assert all((state := trie.state_of(other)) < 0 or trie.key[state] < 0 for other in others)
+    rows = np.array([list(key.ljust(8, b"\0")) for key in keys], np.uint8)
+    trie = double_array.build(rows, np.array(list(map(len, keys))))
+
+    def found(key):
+        state = np.zeros(1, np.int64)
+        for value in key:
+            state = trie.step(state, np.array([value]))
+            if state[0] < 0:
+                return -1
+        return trie.key[state[0]]
+
+    assert [found(key) for key in keys] == list(range(len(keys)))
+    assert {found(key) for key in others} == {-1}
 
 
 @pytest.mark.parametrize("trie_phrases", [phrases.TRIE_PHRASES, 20])

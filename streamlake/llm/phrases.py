@@ -26,7 +26,7 @@ SEPARATORS = Separators(b" \t", b".,;:!?\n\x0b\x0c\r")
 #: Phrases in one trie. More phrases take more tries, and one more pass over the texts for each.
 TRIE_PHRASES = 3_000_000
 #: Bucket counts that a task holds before it adds them up and passes them on.
-HELD = 2_000_000
+HELD = 1_000_000
 UNKNOWN = "und"
 
 

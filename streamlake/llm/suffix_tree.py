@@ -25,7 +25,7 @@ SHARE = 1e-6
 DISCOUNT = 0.75
 #: Stands for the end of a text among the hashes of words.
 END = 0
-_HELD = 4_000_000
+_HELD = 1_000_000
 
 
 class Level(NamedTuple):

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are looked at together; a longer text is looked at alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

@@ -129,8 +129,3 @@ def merge_profiles(profiles: DataFrame, updates: DataFrame) -> DataFrame:
     else:
         cols.append(F.col("_updated_at").alias("updated_at"))
     return merged.select(*cols)
-
-
-def incremental_extract(source: DataFrame, cursor_col: str, cursor: Column) -> DataFrame:
-    """Distinct rows recorded strictly after the cursor."""
-    return source.where(F.col(cursor_col) > cursor).distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlake.operators import facts as fx
+from streamlake.operators.warehouse import Warehouse
 from streamlake.session import run_folder, use_utc
 from streamlake.sources.tables import table
 
@@ -119,14 +120,13 @@ def member_profile_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def incremental_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append the car_history rows recorded after the last cursor; store the new cursor."""
+def incremental_extract(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append the car_history rows recorded since the last extraction to the warehouse, and store the new cursor.
+
+    Without a ``warehouse``, a new one starts where the last extraction of the old system ended.
+    """
     use_utc(spark)
-    history = table(spark, sf_dir, "car_history")
-    cursor = F.to_timestamp(F.lit(EXTRACT_CURSOR))
-    root = run_folder(spark, "warehouse_extract")
-    new_rows = fx.incremental_extract(history, "recorded_at", cursor)
-    new_rows.write.mode("append").parquet(f"{root}/rows")
-    extracted = spark.read.parquet(f"{root}/rows")
-    extracted.agg(F.max("recorded_at").alias("cursor")).write.mode("overwrite").parquet(f"{root}/cursor")
-    return extracted
+    if warehouse is None:
+        cursor = spark.sql(f"SELECT TIMESTAMP '{EXTRACT_CURSOR}'").first()[0]
+        warehouse = Warehouse.create(spark, run_folder(spark, "warehouse"), cursor)
+    return warehouse.extract(table(spark, sf_dir, "car_history"), "recorded_at")

@@ -142,3 +142,25 @@ def limit_breaches(readings: DataFrame, types: DataFrame) -> DataFrame:
     return joined.where(over).select(
         "feed_id", "device", "type", "time", "signal", "max_signal", (F.col("signal") - F.col("max_signal")).alias("excess")
     )
+
+
+def file_intake(lines: DataFrame) -> DataFrame:
+    """One row per ``source`` of tab-separated lines: its lines, readings, rejects, repeated lines, dates and latest ``timestamp``."""
+    checked = checked_lines(lines, "\t", "value")
+    valid = F.col("reason").isNull()
+    # Equal lines are added up first, so that a large file is spread.
+    texts = checked.groupBy("source", "value").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(valid).alias("readings"),
+        F.min(F.when(valid, lenient_date(field_at(F.col("fields"), 3)))).alias("date"),
+        F.max("timestamp").alias("read_at"),
+    )
+    return texts.groupBy("source").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("readings").alias("readings"),
+        (F.sum("lines") - F.sum("readings")).alias("rejects"),
+        (F.sum("lines") - F.count(F.lit(1))).alias("repeated"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.max("read_at").alias("read_at"),
+    )

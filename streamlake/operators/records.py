@@ -6,7 +6,7 @@ has none. They run as Arrow-batched pandas code on executors, never row by row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -59,3 +59,16 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sch
 def aggregate_by(df: DataFrame, key: Column, value: Column, agg: Callable[[Column], Column], name: str = "value") -> DataFrame:
     """A built-in aggregate of a computed value per computed key: ``key, <name>``."""
     return df.groupBy(key.alias("key")).agg(agg(value).alias(name))
+
+
+def findings(df: DataFrame, rules: Mapping[str, Callable[[pd.DataFrame], pd.Series]], keep: list[str]) -> DataFrame:
+    """A row ``(*keep, finding)`` for every rule that holds for a row: none, one or several per row.
+
+    A rule maps a batch of rows to booleans; its name is the finding.
+    """
+
+    def check(batch: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([batch.loc[rule(batch).fillna(False).astype(bool), keep].assign(finding=name) for name, rule in rules.items()])
+
+    types = ", ".join(f"`{name}` {df.schema[name].dataType.simpleString()}" for name in keep)
+    return flat_map_rows(df, check, f"{types}, finding string")

@@ -6,14 +6,20 @@ write through checkpointed sinks. Both use the one parser in ``operators.devices
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlake.operators import devices as dev
+from streamlake.operators.joins import bounded_broadcast
+from streamlake.operators.records import findings
 from streamlake.plans.common import stream_to_files, stream_to_state, stream_to_table
 from streamlake.session import run_folder, unique_name, use_utc
-from streamlake.sources.files import spread
+from streamlake.sources.files import line_stream, spread, timestamped_lines
 from streamlake.sources.tables import table
 from streamlake.streaming.runner import await_all, fan_out, metrics_with_offsets, progress_table, run_to_end
 from streamlake.streaming.sinks import to_files, to_query_table
@@ -242,3 +248,53 @@ def stream_progress_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     name = unique_name("device_progress")
     query = run_to_end(to_query_table(counts, name, "complete", run_folder(spark, "device_progress")), name)
     return metrics_with_offsets(progress_table(spark, query.recentProgress))
+
+
+#: What a reading can have wrong; ``age`` is the number of days from its date to its arrival.
+QUALITY_RULES = {
+    "type": lambda r: ~r["known"],
+    "signal": lambda r: ~np.isfinite(r["signal"]),
+    "limit": lambda r: np.isfinite(r["signal"]) & (r["signal"] > r["max_signal"]),
+    "future": lambda r: r["age"] < 0,
+    "stale": lambda r: r["age"] > 1,
+}
+
+DEVICE_QUALITY_REPORT_SQL = READINGS_CTE + """,
+judged AS (
+  SELECT d.source, r.feed_id, r.device, list_filter([
+           CASE WHEN t.type IS NULL THEN 'type' END, CASE WHEN NOT isfinite(r.signal) THEN 'signal' END,
+           CASE WHEN isfinite(r.signal) AND r.signal > t.max_signal THEN 'limit' END,
+           CASE WHEN r.time > CAST(d.arrived_at AT TIME ZONE 'UTC' AS DATE) THEN 'future' END,
+           CASE WHEN r.time < CAST(d.arrived_at AT TIME ZONE 'UTC' AS DATE) - 1 THEN 'stale' END], lambda x: x IS NOT NULL) AS found
+  FROM readings r JOIN device_feed d USING (feed_id) LEFT JOIN device_types t ON r.type = t.type),
+sizes AS (SELECT source, count(*) AS n FROM judged GROUP BY source),
+found AS (SELECT source, feed_id, device, unnest(found) AS finding FROM judged)
+SELECT source, finding, count(*) AS readings, count(DISTINCT device) AS devices, count(*) / any_value(n) AS share, min(feed_id) AS first_feed_id
+FROM found JOIN sizes USING (source) GROUP BY source, finding"""
+
+
+def device_quality_report(spark: SparkSession, sf_dir: str, rules: Mapping[str, Callable[[pd.DataFrame], pd.Series]] = QUALITY_RULES) -> DataFrame:
+    """Findings of user-written rules on all readings, counted per source."""
+    readings = dev.parse_devices(_feed(spark, sf_dir), keep=["source", "arrived_at"])
+    types = bounded_broadcast(table(spark, sf_dir, "device_types").select("type", "max_signal", F.lit(True).alias("known")))
+    judged = readings.join(types, "type", "left").select(
+        "source", "feed_id", "device", "type", "signal", "max_signal",
+        F.coalesce("known", F.lit(False)).alias("known"), F.date_diff(F.to_date("arrived_at"), "time").alias("age"),
+    )
+    found = findings(judged, rules, ["source", "feed_id", "device"])
+    counts = found.groupBy("source", "finding").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct("device").alias("devices"), F.min("feed_id").alias("first_feed_id")
+    )
+    sizes = readings.groupBy("source").agg(F.count(F.lit(1)).alias("all"))
+    return counts.join(sizes, "source").select("source", "finding", "readings", "devices", (F.col("readings") / F.col("all")).alias("share"), "first_feed_id")
+
+
+def landing_file_intake(spark: SparkSession, landing: str) -> DataFrame:
+    """Account for every text file that has arrived under ``landing``, in a folder ``source=<name>`` each.
+
+    The files are read as a stream of lines, stamped when read and archived; the report covers the archive.
+    """
+    use_utc(spark)
+    lines = line_stream(spark, path=landing, schema="value string, source string")
+    archive = stream_to_files(timestamped_lines(lines, keep=["source"]), "landed_lines")
+    return dev.file_intake(archive)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from streamlake.functions.time import utc_floor
 from streamlake.operators import words as wd
-from streamlake.plans.common import stream_to_state, stream_to_table
+from streamlake.plans.common import stream_to_files, stream_to_state, stream_to_table, stream_updates
 from streamlake.session import run_folder, unique_name, use_utc
+from streamlake.sources.files import replay_by_hour
 from streamlake.sources.tables import SCHEMAS, table
 from streamlake.streaming import lateness
 from streamlake.streaming.runner import run_to_end
@@ -150,9 +151,17 @@ def _judged(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _hourly_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tokens as a live stream that gets one arrival hour per trigger; ``hour`` is that hour."""
+    lines = replay_by_hour(_lines(spark, sf_dir), "arrived_at", run_folder(spark, "hourly_lines"))
+    timed = lines.withColumn("hour", F.date_trunc("hour", "arrived_at"))
+    return wd.split_timed_words(timed, keep=("event_time", "hour")).select("word", "event_time", "hour")
+
+
 def finalized_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append-mode output: each closed 10-minute window's kept counts, emitted once."""
-    return lateness.finalized_counts_by_batch(_judged(spark, sf_dir), ["word"], "10 minutes")
+    """Each 10-minute window's word counts, written once when the watermark passes its end; its state is then freed."""
+    counts = watermarked_counts(_hourly_tokens(spark, sf_dir), "event_time", ["word"], "10 minutes", "5 minutes", "10 minutes")
+    return stream_to_files(counts, "finalized_window_counts")
 
 
 def late_word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -161,8 +170,16 @@ def late_word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def changed_word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Update-mode output: per arrival-hour batch, the windows and words whose count rose."""
-    return lateness.changed_counts(_judged(spark, sf_dir), ["word"])
+    """After every arrival hour, the windows and words whose count rose, with their count to date."""
+    tokens = _hourly_tokens(spark, sf_dir).withWatermark("event_time", "10 minutes")
+    # A count changes with its latest token, so that token's hour tells the trigger.
+    counts = tokens.groupBy(F.window("event_time", "10 minutes", "5 minutes"), "word").agg(
+        F.max("hour").alias("batch_start"), F.count(F.lit(1)).alias("count")
+    )
+    return stream_updates(
+        counts.select("batch_start", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count"),
+        "changed_word_counts",
+    )
 
 
 def stream_word_counts_in_batches(spark: SparkSession, folder: str, mode: str, delay: str = "10 minutes") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,26 +69,28 @@ def scan_text(spark: SparkSession, path: str, min_partitions: int = 5) -> DataFr
     return lines
 
 
-def line_stream(spark: SparkSession, fmt: str = "text", **options: str) -> DataFrame:
+def line_stream(spark: SparkSession, fmt: str = "text", schema: str | None = None, **options: str) -> DataFrame:
     """An unbounded table with one ``value`` row per received line.
 
     ``fmt="text"`` watches a folder (``path=...``) and can be replayed after a failure;
     ``fmt="socket"`` takes ``host`` and ``port`` and is for demonstrations only, since a
-    socket cannot replay what it sent.
+    socket cannot replay what it sent. ``schema`` declares folder names as columns besides ``value``.
     """
     path = options.pop("path", None)
     reader = spark.readStream.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
     return reader.load(path) if path is not None else reader.load()
 
 
-def timestamped_lines(lines: DataFrame, arrival_col: str | None = None) -> DataFrame:
+def timestamped_lines(lines: DataFrame, arrival_col: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Stamp each line with its arrival time as ``timestamp``.
 
     With ``arrival_col`` the recorded arrival time is used, which makes replays give
     the same windows; without it, the processing time of the micro-batch.
     """
     stamp = F.col(arrival_col) if arrival_col else F.current_timestamp()
-    return lines.select("value", stamp.alias("timestamp"))
+    return lines.select("value", stamp.alias("timestamp"), *keep)
 
 
 def csv_stream(spark: SparkSession, folder: str, schema: str, sep: str = ",", **options: str) -> DataFrame:
@@ -100,3 +103,21 @@ def csv_stream(spark: SparkSession, folder: str, schema: str, sep: str = ",", **
         .options(**options)
         .csv(folder)
     )
+
+
+def replay_by_hour(rows: DataFrame, arrived: str, folder: str) -> DataFrame:
+    """Deliver a stored table as a stream again, each hour of ``arrived`` as one micro-batch, in order.
+
+    The rows are first written to ``folder``, one file per hour. As a stream takes files by their
+    modification time, the files get times a second apart in the order of their hours.
+    """
+    spark, hour = rows.sparkSession, F.unix_seconds(F.date_trunc("hour", arrived))
+    rows.withColumn("hour", hour).repartition("hour").write.partitionBy("hour").parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hours = sorted(int(found.getPath().getName()[5:]) for found in fs.listStatus(path) if found.isDirectory())
+    start = fs.getFileStatus(path).getModificationTime()
+    for place, number in enumerate(hours):
+        for file in fs.listStatus(path.suffix(f"/hour={number}")):
+            fs.setTimes(file.getPath(), start + 1000 * place, -1)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(folder)

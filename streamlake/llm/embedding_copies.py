@@ -8,6 +8,8 @@ cut along the first axis, and tiles too far apart on it never meet.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCA
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlake.llm.shared import connected_components, stored
-from streamlake.llm.vectors import matrix, usable
+from streamlake.llm.vectors import by_length, matrix
 
 LEAST_COSINE = 0.9
 #: Vectors per tile. A task holds two tiles.
@@ -81,9 +83,19 @@ def link_copies(vectors: DataFrame, least: float = LEAST_COSINE, tile_size: int
 
     ``n_links`` counts the other rows with a cosine of ``least`` or more, and ``component_id`` is the
     smallest ``vec_id`` that links reach. Equal vectors are compared once and counted as often as they
-    occur. Vectors without a direction (see ``usable``) link with nothing.
+    occur. Vectors without a direction (see ``usable``) link with nothing, and those of different lengths not with each other.
     """
-    kinds = usable(vectors).groupBy("embedding").agg(F.min("vec_id").alias("kind"), F.count("embedding").alias("copies"))
+    linked = [_linked(own, least, tile_size) for _, own in by_length(vectors)]
+    none = vectors.select(F.col("vec_id").alias("own_id"), F.lit(0).alias("copies"), F.lit(0).alias("links"), F.col("vec_id").alias("component")).limit(0)
+    own = reduce(DataFrame.union, linked) if linked else none
+    joined = vectors.select("vec_id").join(own.distinct(), F.col("vec_id") == F.col("own_id"), "left")
+    n_links = F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).cast("long")
+    return joined.select("vec_id", n_links.alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+
+
+def _linked(vectors: DataFrame, least: float, tile_size: int) -> DataFrame:
+    """``(own_id, copies, links, component)`` of usable vectors of one length."""
+    kinds = vectors.groupBy("embedding").agg(F.min("vec_id").alias("kind"), F.count("embedding").alias("copies"))
     kinds = stored(kinds, "vector-kinds")
     count = kinds.count()
     if count > 1:
@@ -114,8 +126,5 @@ def link_copies(vectors: DataFrame, least: float = LEAST_COSINE, tile_size: int
     else:
         kinds = kinds.withColumns({"links": F.lit(0), "component": F.col("kind")})
     near = kinds.select(F.col("embedding").alias("same"), "copies", "links", F.coalesce("component", "kind").alias("component"))
-    own = usable(vectors).join(near, F.col("embedding") == F.col("same")).select("vec_id", "copies", "links", "component")
-    own = own.withColumnRenamed("vec_id", "own_id")
-    joined = vectors.select("vec_id").join(own.distinct(), F.col("vec_id") == F.col("own_id"), "left")
-    n_links = F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).cast("long")
-    return joined.select("vec_id", n_links.alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    own = vectors.join(near, F.col("embedding") == F.col("same"))
+    return own.select(F.col("vec_id").alias("own_id"), "copies", "links", "component")

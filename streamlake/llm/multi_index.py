@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlake.llm.shared import stored
-from streamlake.llm.vectors import matrix, usable
+from streamlake.llm.vectors import by_length, matrix, usable
 
 #: Centroids per half, and the vectors they are fitted on at most, chosen by a hash of their ids.
 CENTROIDS, MAX_SAMPLE = 64, 20_000
@@ -68,13 +69,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
 
     Both have ``vec_id`` and ``embedding``. ``score`` is the Euclidean distance in double precision;
     ties go to the smaller id. Candidates are the vectors of the cells visited; a row never finds its own id.
-    Vectors without a direction (see ``usable``) take no part, and with no other vectors there are no rows.
+    Vectors without a direction (see ``usable``) take no part, those of different lengths are not compared, and with no
+    other vectors there are no rows.
     """
+    asked = usable(queries)
+    found = [_nearest(own, asked.where(F.size("embedding") == length), k, share) for length, own in by_length(vectors)]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, found)
+
+
+def _nearest(vectors: DataFrame, queries: DataFrame, k: int, share: float) -> DataFrame:
+    """``nearest`` among usable vectors of one length, of which there is at least one."""
     schema = "query_id long, vec_id long, score double"
-    known = stored(usable(vectors), "index-vectors")
+    known = stored(vectors, "index-vectors")
     total = known.count()
-    if not total:
-        return known.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     centres = _fit(known, CENTROIDS, MAX_SAMPLE)
     width = len(centres[1])
     enough = max(share * total, LEAST_SEEN, k + 1)
@@ -117,7 +126,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
         types = (pa.int64(), pa.int64(), pa.float64())
         return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["query_id", "vec_id", "score"])
 
-    asked = usable(queries).mapInArrow(visit, "query_id long, query array<float>, visited binary")
+    asked = queries.mapInArrow(visit, "query_id long, query array<float>, visited binary")
     asked = stored(asked, "index-queries")
     blocks, groups = total // BLOCK + 1, asked.count() // QUERIES + 1
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
 
 _GNU = [
     ("GPL", "GNU General Public License", "GNU GPL", ["1.0", "2.0", "3.0"]),
@@ -85,5 +85,9 @@ HINTS = [
 
 
 def full_texts() -> list[tuple[str, str]]:
-    """``(license, text)`` of the long licences, for whole licence files."""
-    return [(f.stem, f.read_text("utf-8")) for f in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+    """``(license, text)`` of the long licences, for whole licence files; they are found in a zipped package too."""
+    folder = resources.files(__package__) / "license_texts"
+    texts = sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in folder.iterdir() if file.name.endswith(".txt"))
+    if not texts:
+        raise FileNotFoundError(f"no licence texts in {folder}")
+    return texts

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,17 +13,21 @@ from pyspark.sql import functions as F
 def usable(vectors: DataFrame) -> DataFrame:
     """``(vec_id, embedding)`` without vectors that have no direction.
 
-    Those are null, empty or zero, or hold a null, NaN or infinite component. Where lengths differ, only
-    vectors of the most frequent length take part (of equally frequent ones the shortest).
+    Those are null, empty or zero, or hold a null, NaN or infinite component.
     """
     own = F.col("embedding")
 
     def finite(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
 
-    fit = vectors.select("vec_id", "embedding").where(F.forall(own, finite) & F.exists(own, lambda x: x != 0))
-    lengths = fit.groupBy(F.size(own).alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return fit.where(F.size(own) == (lengths[0] if lengths else 0))
+    return vectors.select("vec_id", "embedding").where(F.forall(own, finite) & F.exists(own, lambda x: x != 0))
+
+
+def by_length(vectors: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """The usable vectors of each length, which can only be compared with each other; a table has few lengths."""
+    fit, size = usable(vectors), F.size("embedding")
+    for (length,) in sorted(fit.select(size).distinct().collect()):
+        yield length, fit.where(size == length)
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

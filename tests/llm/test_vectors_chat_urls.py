@@ -97,3 +97,11 @@ def test_labelled_urls_are_distinct(spark):
     urls = ["http://a.com/x"] * 50 + ["http://b.net/y"] * 50
     rows = url_filter.labelled_by_rules(spark.createDataFrame([(u,) for u in urls], "url string"), rules, most=10).collect()
     assert sorted(map(tuple, rows)) == [("http://a.com/x", "allow"), ("http://b.net/y", "block")]
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    rows = vectors(spark, [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.0]), (3, [3.0, 0.0, 0.0]), (4, [1.0, 2.0]), (5, [1.0, 2.0])])
+    linked = sorted(map(tuple, embedding_copies.link_copies(rows).collect()))
+    assert linked == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4)]
+    found = multi_index.nearest(rows, rows.where("vec_id in (3, 5)")).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(3, 1, 1), (3, 2, 2), (5, 1, 4)]

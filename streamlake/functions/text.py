@@ -66,28 +66,37 @@ def parse_number(c: Column | str) -> Column:
     Out-of-range magnitudes become +-Infinity, as in Java.
     """
     c = _col(c)
-    body = F.regexp_replace(c, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
+    body = F.btrim(c, F.lit("".join(map(chr, range(33)))))
     return F.when(is_decimal(c), body.try_cast("double"))
 
 
-def lenient_date(c: Column | str) -> Column:
-    """``y-m-d`` text to a date where months and days out of range roll over.
+def ymd(c: Column | str) -> Column:
+    """``y-m-d`` text as a struct of the whole numbers ``y``, ``m`` and ``d``; other text gives null."""
+    c = _col(c)
+    parts = [F.split_part(c, F.lit("-"), F.lit(n)).try_cast("int").alias(name) for n, name in enumerate("ymd", 1)]
+    return F.when(c.rlike(YMD_PATTERN), F.struct(*parts))
+
+
+def rolled_date(parts: Column) -> Column:
+    """The date of a ``ymd`` struct: January 1 of year y plus (m - 1) months plus (d - 1) days.
 
-    The date is January 1 of year y plus (m - 1) months plus (d - 1) days, so
-    ``2026-02-30`` is 2026-03-02 and ``2026-13-01`` is 2027-01-01. Other text gives null, and
-    so do dates outside the years 1 to 9999, which most readers refuse.
+    So 2026-02-30 is 2026-03-02 and 2026-13-01 is 2027-01-01. Dates outside the years 1 to
+    9999, which most readers refuse, give null.
     """
-    c = _col(c)
-    y, m, d = (F.regexp_extract(c, YMD_PATTERN, n).try_cast("int") for n in (1, 2, 3))
+    y, m, d = parts["y"], parts["m"], parts["d"]
     # More months or days than these lead out of range from any year.
     near = y.between(1, 9999) & (m <= 12 * 9999) & (d <= 366 * 9999)
     date = F.when(near, F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1))
     return F.when(F.year(date).between(1, 9999), date)
 
 
-def is_ymd(c: Column | str) -> Column:
-    """True when ``lenient_date`` reads the text as a date."""
-    return lenient_date(c).isNotNull()
+def lenient_date(c: Column | str) -> Column:
+    """``y-m-d`` text to a date where months and days out of range roll over; null for other text.
+
+    The text is matched once per use of its parts. Where that matters, put ``ymd`` into a column
+    of its own first and apply ``rolled_date`` to it.
+    """
+    return rolled_date(ymd(c))
 
 
 @F.pandas_udf(T.StringType())

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlake.functions.text import field_at, is_decimal, is_ymd, java_split, lenient_date, parse_number
+from streamlake.functions.text import field_at, java_split, parse_number, rolled_date, ymd
 
 READING_COLUMNS = ["feed_id", "device", "type", "signal", "time"]
 CHANNEL_SEPARATORS = {"file": "\t", "socket": " "}
@@ -25,22 +25,24 @@ def _fields(line: Column, channel: Column | None, sep: str | None) -> Column:
 
 
 def checked_lines(feed: DataFrame, sep: str | None = None, line_col: str = "line") -> DataFrame:
-    """Each line with its split ``fields`` and ``reason``: null, 'short', 'signal' or 'date'.
+    """Each line with its split ``fields``, ``parsed`` signal and date, and ``reason``: null, 'short', 'signal' or 'date'.
 
-    Without ``sep`` the separator follows the ``channel`` column. The split is produced
-    by a one-element ``explode`` so it is computed once per line: a plain column would
-    be copied into every field access and into the validity filter, and that filter
-    would be pushed below a repartition of the scan.
+    Without ``sep`` the separator follows the ``channel`` column. The split and the parsed
+    values are produced by one-element ``explode`` steps so they are computed once per line:
+    plain columns would be copied into every field access and into the validity filter, and
+    that filter would be pushed below a repartition of the scan.
     """
     fields = _fields(F.col(line_col), F.col("channel") if sep is None else None, sep)
-    with_fields = feed.select("*", F.explode(F.array(fields)).alias("fields"))
     f = F.col("fields")
+    parsed = F.struct(parse_number(field_at(f, 2)).alias("signal"), ymd(field_at(f, 3)).alias("ymd"))
+    with_fields = feed.select("*", F.explode(F.array(fields)).alias("fields"))
+    with_values = with_fields.select("*", F.explode(F.array(parsed)).alias("parsed"))
     reason = (
         F.when(F.size(f) < 4, F.lit("short"))
-        .when(~is_decimal(field_at(f, 2)), F.lit("signal"))
-        .when(~is_ymd(field_at(f, 3)), F.lit("date"))
+        .when(F.col("parsed.signal").isNull(), F.lit("signal"))
+        .when(rolled_date(F.col("parsed.ymd")).isNull(), F.lit("date"))
     )
-    return with_fields.withColumn("reason", reason)
+    return with_values.withColumn("reason", reason)
 
 
 def parse_devices(feed: DataFrame, sep: str | None = None, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -59,8 +61,8 @@ def valid_readings(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "feed_id",
         field_at(f, 0).alias("device"),
         field_at(f, 1).alias("type"),
-        parse_number(field_at(f, 2)).alias("signal"),
-        lenient_date(field_at(f, 3)).alias("time"),
+        F.col("parsed.signal").alias("signal"),
+        rolled_date(F.col("parsed.ymd")).alias("time"),
         *keep,
     )
 
@@ -152,7 +154,7 @@ def file_intake(lines: DataFrame) -> DataFrame:
     texts = checked.groupBy("source", "value").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(valid).alias("readings"),
-        F.min(F.when(valid, lenient_date(field_at(F.col("fields"), 3)))).alias("date"),
+        F.min(F.when(valid, rolled_date(F.col("parsed.ymd")))).alias("date"),
         F.max("timestamp").alias("read_at"),
     )
     return texts.groupBy("source").agg(

@@ -111,12 +111,12 @@ def profile_updates(facts: DataFrame) -> DataFrame:
     return won.groupBy(F.col("entity_id").alias("member_id")).agg(F.max("ts").alias("updated_at"), *aggs)
 
 
-def merge_profiles(profiles: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_profiles(profiles: DataFrame, updates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Upsert attribute updates into the profile table keyed by member id.
 
     Matched rows take each updated attribute (a delete or an empty upsert gives null);
     unmatched rows are kept; updates for unknown members add no row. Merging the same
-    updates again changes nothing.
+    updates again changes nothing. ``keep`` names further profile columns to carry along.
     """
     merged = profiles.join(updates.withColumnRenamed("updated_at", "_updated_at"), "member_id", "left")
     casts = {"readers": lambda c: F.round(c, 0).cast("bigint"), "balance": lambda c: F.round(c, 6).cast("decimal(18,6)")}
@@ -128,4 +128,4 @@ def merge_profiles(profiles: DataFrame, updates: DataFrame) -> DataFrame:
         cols.append(F.coalesce(F.col("_updated_at"), F.col("updated_at")).alias("updated_at"))
     else:
         cols.append(F.col("_updated_at").alias("updated_at"))
-    return merged.select(*cols)
+    return merged.select(*cols, *keep)

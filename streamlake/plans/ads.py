@@ -9,7 +9,9 @@ from streamlake.functions.time import utc_day
 from streamlake.operators import ads as ad
 from streamlake.plans.common import stream_to_state
 from streamlake.session import run_folder, use_utc
+from streamlake.sources.files import replay_by_hour
 from streamlake.sources.tables import table
+from streamlake.streaming.replays import dedup_losses, dedup_progress
 from streamlake.streaming.windows import flat_windows, tumbling_counts
 
 # DuckDB statements of the same rules.
@@ -297,3 +299,22 @@ def tumbling_event_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = tumbling_counts(deduped, "ts", ["kind"], "1 minute", "events")
     result = stream_to_state(counts, "tumbling_event_counts", ["window", "kind", "events"])
     return flat_windows(result, ["kind", "events"])
+
+
+def stream_dedup_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What replay removal under a 10-minute watermark holds and loses per arrival hour, to choose the delay.
+
+    A live stream gets one arrival hour per trigger; the state rows and passed events are Spark's own reports.
+    """
+    use_utc(spark)
+    events = table(spark, sf_dir, "ad_events").select("event_id", "ts", "received_at")
+    return replay_removal_report(events)
+
+
+def replay_removal_report(events: DataFrame) -> DataFrame:
+    """``stream_dedup_state`` of any table with event_id, ts and received_at."""
+    spark = events.sparkSession
+    stream = replay_by_hour(events, "received_at", run_folder(spark, "hourly_ad_events"))
+    hours = events.select(F.date_trunc("hour", "received_at")).distinct().count()
+    progress = dedup_progress(stream, "event_id", "ts", "600 seconds", hours)
+    return dedup_losses(events, "received_at", "event_id", "ts", progress, 600)

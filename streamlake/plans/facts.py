@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlake.operators import facts as fx
+from streamlake.operators.keyed_table import KeyedTable
 from streamlake.operators.warehouse import Warehouse
 from streamlake.session import run_folder, use_utc
 from streamlake.sources.tables import table
@@ -13,6 +14,7 @@ from streamlake.sources.tables import table
 AS_OF = "2026-03-16 00:00:00"
 FAULTY_WRITER = "backfill-7"
 EXTRACT_CURSOR = "2026-03-16 00:00:00"
+PROFILE_BUCKETS = 32
 
 WINNERS_CTE = """
 WITH w AS (SELECT * FROM (
@@ -108,16 +110,20 @@ def faulty_writer_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fx.writer_impact(_facts(spark, sf_dir), F.col("writer") == FAULTY_WRITER)
 
 
-def member_profile_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert current member attributes from the fact log into the stored profile table."""
+def member_profile_merge(spark: SparkSession, sf_dir: str, profiles: KeyedTable | None = None) -> DataFrame:
+    """Upsert current member attributes from the fact log into the stored profile table and return it.
+
+    Only buckets with a changed profile are rewritten. Without ``profiles``, a new table starts from the members.
+    """
     facts = _facts(spark, sf_dir)
-    members = table(spark, sf_dir, "members").select(
-        "member_id", "role", "readers", "rating", "ability", "achievement", "balance"
-    )
-    merged = fx.merge_profiles(members, fx.profile_updates(facts))
-    path = run_folder(spark, "member_profiles")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    if profiles is None:
+        members = table(spark, sf_dir, "members").select(
+            "member_id", "role", "readers", "rating", "ability", "achievement", "balance", F.lit(None).cast("timestamp").alias("updated_at")
+        )
+        profiles = KeyedTable.create(members, run_folder(spark, "member_profiles"), "member_id", PROFILE_BUCKETS)
+    stored = profiles.read().withColumn("before", F.struct("*"))
+    profiles.replace(fx.merge_profiles(stored, fx.profile_updates(facts), keep=["before"]), "before")
+    return profiles.read()
 
 
 def incremental_extract(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

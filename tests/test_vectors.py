@@ -113,3 +113,33 @@ def test_combined_vectors_add_or_concatenate(spark):
     two = spark.createDataFrame([("a", [3.0, 5.0])], "word string, vector array<double>")
     assert [tuple(r) for r in vx.combine_vectors(one, two).collect()] == [("a", [4.0, 7.0])]
     assert [tuple(r) for r in vx.combine_vectors(one, two, "concat").collect()] == [("a", [1.0, 2.0, 3.0, 5.0])]
+
+
+def test_a_word_with_two_meanings_gets_two_vectors(spark):
+    # A made-up language: "bank" stands among river words in even documents and among money words in odd ones.
+    rng = np.random.default_rng(5)
+    topics = [[f"river{i}" for i in range(6)], [f"money{i}" for i in range(6)]]
+    rows = []
+    for doc in range(400):
+        words = rng.choice(topics[doc % 2], size=9).tolist()
+        words[4] = "bank"
+        rows += [(doc, pos, word) for pos, word in enumerate(words)]
+    toks = spark.createDataFrame([*rows, (400, 0, "bank")], "doc_id long, pos int, word string")
+    vocab = toks.select("word").distinct()
+    axis = F.when(F.col("word").startswith("river"), F.array(F.lit(1.0), F.lit(0.1))).when(
+        F.col("word").startswith("money"), F.array(F.lit(0.1), F.lit(1.0))
+    )
+    near = vx.cbow_contexts(toks, vocab, vocab.select("word", axis.alias("vector")).where("vector IS NOT NULL"), 3)
+    senses = vx.spherical_senses(near.select("doc_id", "pos", F.col("center").alias("word"), F.col("context_sum").alias("vec")))
+    found = {row.label: row for row in vx.sense_vectors(toks, vocab, senses, dim=16, window=3).collect()}
+
+    banks = [found["bank#0"], found["bank#1"]]
+    assert [row.occurrences for row in banks] == [200, 200]
+    assert found["bank"].occurrences == 1 and found["bank"].sense is None  # the lone token has no context
+
+    def closeness(label, topic):
+        unit = lambda v: np.asarray(v) / np.linalg.norm(v)
+        return np.mean([unit(found[label].vector) @ unit(row.vector) for row in found.values() if row.word.startswith(topic)])
+
+    lean = [closeness(label, "river") - closeness(label, "money") for label in ("bank#0", "bank#1")]
+    assert min(lean) < 0 < max(lean)

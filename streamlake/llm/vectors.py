@@ -10,17 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, embedding)`` without vectors that have no direction.
-
-    Those are null, empty or zero, or hold a null, NaN or infinite component.
-    """
+def has_direction() -> Column:
+    """False for an ``embedding`` that is null, empty or zero, or holds a null, NaN or infinite component."""
     own = F.col("embedding")
 
     def finite(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
 
-    return vectors.select("vec_id", "embedding").where(F.forall(own, finite) & F.exists(own, lambda x: x != 0))
+    return F.coalesce(F.forall(own, finite) & F.exists(own, lambda x: x != 0), F.lit(False))
+
+
+def usable(vectors: DataFrame) -> DataFrame:
+    """``(vec_id, embedding)`` of the vectors that have a direction."""
+    return vectors.select("vec_id", "embedding").where(has_direction())
 
 
 def by_length(vectors: DataFrame) -> Iterator[tuple[int, DataFrame]]:

@@ -69,11 +69,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
 
     Both have ``vec_id`` and ``embedding``. ``score`` is the Euclidean distance in double precision;
     ties go to the smaller id. Candidates are the vectors of the cells visited; a row never finds its own id.
-    Vectors without a direction (see ``usable``) take no part, those of different lengths are not compared, and with no
+    Vectors without an id or a direction (see ``usable``) take no part, those of different lengths are not compared, and with no
     other vectors there are no rows.
     """
-    asked = usable(queries)
-    found = [_nearest(own, asked.where(F.size("embedding") == length), k, share) for length, own in by_length(vectors)]
+    asked = usable(queries.where("vec_id IS NOT NULL"))
+    named = by_length(vectors.where("vec_id IS NOT NULL"))
+    found = [_nearest(own, asked.where(F.size("embedding") == length), k, share) for length, own in named]
     if not found:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     return reduce(DataFrame.union, found)
@@ -98,19 +99,26 @@ def _nearest(vectors: DataFrame, queries: DataFrame, k: int, share: float) -> Da
     sizes = np.zeros(len(centres[0]) * width, np.int64)  # one number per cell of the grid
     for cell, count in entries.groupBy("cell").count().collect():
         sizes[cell] = count
+    # Cells in order fill blocks of about BLOCK entries; a large cell is dealt to several.
+    ends = np.cumsum(sizes)
+    first_block, last_block = (ends - sizes) // BLOCK, np.maximum(ends - 1, ends - sizes) // BLOCK
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            visited = []
+            visited, blocks, homes = [], [], []
             for one, two in zip(*_distances(matrix(batch.column(1)), centres), strict=True):
                 seen, cells = 0, np.zeros(len(sizes), bool)
+                homes.append(first_block[one.argmin() * width + two.argmin()])
                 for i, j in _cells_in_order(one, two):
                     cells[i * width + j] = True
                     seen += sizes[i * width + j]
                     if seen >= enough:
                         break
+                met = np.flatnonzero(cells & (sizes > 0))
                 visited.append(np.packbits(cells).tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visited, pa.binary())], ["query_id", "query", "visited"])
+                blocks.append(sorted({b for cell in met for b in range(first_block[cell], last_block[cell] + 1)}))
+            added = pa.array(visited, pa.binary()), pa.array(blocks, pa.list_(pa.int64())), pa.array(homes, pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], ["query_id", "query", "visited", "blocks", "home"])
 
     def rank(asked: pa.Table, block: pa.Table) -> pa.Table:
         found = []
@@ -126,17 +134,19 @@ def _nearest(vectors: DataFrame, queries: DataFrame, k: int, share: float) -> Da
         types = (pa.int64(), pa.int64(), pa.float64())
         return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["query_id", "vec_id", "score"])
 
-    asked = queries.mapInArrow(visit, "query_id long, query array<float>, visited binary")
-    asked = stored(asked, "index-queries")
-    blocks, groups = total // BLOCK + 1, asked.count() // QUERIES + 1
-
-    def dealt(df: DataFrame, own: str, among: int, other: str, others: int) -> DataFrame:
-        """Each row to one of ``among`` blocks, once for each of the ``others`` on the other side."""
-        block = F.pmod(F.xxhash64(df.columns[0]), F.lit(among).cast("long")).alias(own)
-        return df.select("*", block, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
-
-    left = dealt(asked, "a", groups, "b", blocks).groupBy("a", "b")
-    right = dealt(entries, "b", blocks, "a", groups).groupBy("a", "b")
+    asked = stored(queries.mapInArrow(visit, "query_id long, query array<float>, visited binary, blocks array<long>, home long"), "index-queries")
+    # Queries that start in one block visit much the same blocks, so they travel together, QUERIES at a time.
+    crowds = asked.groupBy("home").agg(F.ceil(F.count("home") / QUERIES).alias("parts"))
+    asked = asked.join(crowds, "home").withColumn("part", F.pmod(F.xxhash64("query_id"), "parts"))
+    sent = asked.select("query_id", "query", "visited", "home", "part", F.explode("blocks").alias("block"))
+    spans = [(cell, int(first_block[cell]), int(last_block[cell])) for cell in np.flatnonzero(sizes).tolist()]
+    spans = vectors.sparkSession.createDataFrame(spans, "cell int, first long, last long")
+    block = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("last") - F.col("first") + 1)
+    held = entries.join(F.broadcast(spans), "cell").select("vec_id", "embedding", "cell", block.alias("block"))
+    # A block goes only to the groups of queries that visit it.
+    visits = sent.select(F.col("home").alias("from"), F.col("part").alias("nth"), F.col("block").alias("visited_block")).distinct()
+    met = held.join(visits, F.col("block") == F.col("visited_block"))
+    left, right = sent.groupBy("home", "part", "block"), met.groupBy("from", "nth", "visited_block")
     best = left.cogroup(right).applyInArrow(rank, schema)
     order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return best.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -75,7 +75,8 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, doc, first_line, last_line)``: later copies of runs of lines with ``min_words`` words.
 
-    The first copy is the one with the smallest ``doc_id``, then the earliest in its text.
+    The first copy is the one with the smallest ``doc_id``, then the earliest in its text; it is never cut for
+    a copy that overlaps it.
     Every line with a word counts at least one, so ``min_words`` bounds the lines to compare
     and with them the rounds of doubling.
     """
@@ -103,22 +104,24 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = found.join(at("last", F.col("line").alias("last_line")), ["doc", "last"])
     ranks = [F.element_at(c, F.col("level") + 1).alias(c) for c in ("from", "upto")]
     found = stored(found.select("doc_id", "doc", "first", "first_line", "last_line", "size", *ranks), "run-ranks")
-    place = F.struct("doc_id", "doc", "first")
+    place = F.struct("doc_id", "doc", "first", "last_line")
     firsts = found.groupBy("size", "from", "upto").agg(F.min(place).alias("kept"), F.count("doc").alias("copies"))
     later = found.join(firsts.where("copies > 1"), ["size", "from", "upto"]).where(~place.eqNullSafe(F.col("kept")))
-    return later.select("doc_id", "doc", "first_line", "last_line")
+    # Where a later copy overlaps the first one, as in a text that repeats itself, only what goes beyond it is cut.
+    beyond = F.when(F.col("doc") == F.col("kept.doc"), F.greatest("first_line", F.col("kept.last_line") + 1)).otherwise(F.col("first_line"))
+    return later.select("doc_id", "doc", beyond.alias("first_line"), "last_line")
 
 
-def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with later copies of repeated runs cut out, and ``removed_lines``.
+def cut_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``(document, removed_lines)``: each row of ``docs`` as a struct, with later copies of repeated runs cut out.
 
     ``n_chars`` follows the new text. Texts without such a copy stay as they are, null and empty
     ones included. A text of which nothing is left has no words: it repeats earlier documents whole.
     Repeated rows with one id and text count as one document and are cut alike.
     """
     runs = repeated_runs(docs, min_words).select("doc", F.explode(F.sequence("first_line", "last_line")).alias("line"))
-    cuts = runs.groupBy("doc").agg(F.collect_set("line").alias("gone")).withColumnRenamed("doc", "cut_doc")
-    met = docs.join(cuts, F.xxhash64("doc_id", "text") == F.col("cut_doc"), "left")
+    cuts = runs.groupBy("doc").agg(F.collect_set("line").alias("gone"))
+    met = docs.select(F.struct("*").alias("document"), "text", F.xxhash64("doc_id", "text").alias("doc")).join(cuts, "doc", "left")
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
@@ -127,5 +130,11 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     # The one-element array holds the split lines, so they are not split again for each line kept.
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.transform(F.array(F.split("text", "\n")), rest)[0])
     changed = met.withColumn("text", text).withColumn("removed_lines", F.coalesce(F.size("gone"), F.lit(0)))
-    n_chars = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return changed.withColumn("n_chars", n_chars).select(*docs.columns, "removed_lines")
+    n_chars = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("document.n_chars"))
+    return changed.select(F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars).alias("document"), "removed_lines")
+
+
+def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` as ``cut_runs`` leaves them, with ``removed_lines``, which replaces a column of that name."""
+    own = [F.col("document")[name].alias(name) for name in docs.drop("removed_lines").columns]
+    return cut_runs(docs, min_words).select(*own, "removed_lines")

@@ -94,6 +94,7 @@ def mixed_documents(
     """The mix itself: rows of ``docs``, each as often as it is taken, with its columns unchanged."""
     copies = mix(docs, weights, max_epochs, seed).where("copies > 0")
     copies = copies.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("taken_id")))
-    repeated = taken.withColumn("taken_copy", F.explode(F.sequence(F.lit(1), F.col("taken_copies"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("document"))
+    taken = rows.join(copies, F.col("document.doc_id").eqNullSafe(F.col("taken_id")))
+    repeated = taken.select("document", F.explode(F.sequence(F.lit(1), F.col("taken_copies"))))
+    return repeated.select("document.*")

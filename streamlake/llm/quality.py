@@ -80,11 +80,12 @@ def fit(labelled: DataFrame, seed: int = 7) -> PipelineModel | float:
 def score(docs: DataFrame, model: PipelineModel | float) -> DataFrame:
     """``docs`` with ``score``: 0 to 1, higher the likelier the document is good.
 
-    Null and empty texts are scored by their structure and metadata alone.
+    Null and empty texts are scored by their structure and metadata alone, repeated rows each alike. A column
+    named ``score`` is replaced.
     """
     if isinstance(model, float):
         return docs.withColumn("score", F.lit(model))
-    found = model.transform(_features(docs.select("text", "n_chars", F.struct(*docs.columns).alias("document"))))
+    found = model.transform(_features(docs.select("text", "n_chars", F.struct(*docs.drop("score").columns).alias("document"))))
     return found.select("document.*", vector_to_array("probability")[1].alias("score"))
 
 

@@ -209,7 +209,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS
     kept = _firsts(prints, first, max_bits).select("component_id.row").distinct().withColumn("kept", F.lit(True))
     counts = prints.groupBy("row").agg(F.count("row").alias("rows"))
     marked = stored(counts.join(kept, "row", "left").where("kept is null or rows > 1").select(F.col("row").alias("marked_row"), "kept"), "simhash-copies")
-    keyed = docs.withColumn("marked_row", row)
+    keyed = docs.select(F.struct("*").alias("document"), row.alias("marked_row"))
     single = keyed.join(marked, "marked_row", "left_anti")
     repeated = keyed.join(marked.where("kept"), "marked_row", "left_semi").dropDuplicates(["marked_row"])
-    return single.select(docs.columns).union(repeated.select(docs.columns))
+    return single.select("document.*").union(repeated.select("document.*"))

@@ -14,24 +14,25 @@ from streamlake.sources.files import scan_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, fitted on the labelled ones among them, accepts."""
+    """Documents that the quality classifier, fitted on the labelled ones among them, accepts; repeated rows share their fate."""
     model = quality.learn(docs, scan_table(spark, f"{sf_dir}/labels.parquet"))
-    return quality.score(docs, model).where(F.col("score") >= quality.KEEP_SCORE).select(docs.columns)
+    rows = docs.select("text", "n_chars", F.struct("*").alias("document"))
+    return quality.score(rows, model).where(F.col("score") >= quality.KEEP_SCORE).select("document.*")
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Later copies of repeated line runs go, and with them documents that hold nothing else."""
-    cut = line_runs.without_repeated_runs(docs)
-    return cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD)).select(docs.columns)
+    """Later copies of repeated line runs go, and with them documents that hold nothing else; repeated rows are cut alike."""
+    cut = line_runs.cut_runs(docs)
+    return cut.where((F.col("removed_lines") == 0) | F.col("document.text").rlike(WORD)).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies stays."""
+    """One document of each group of near-copies, repeated rows included, stays."""
     return simhash.keep_one_of_each(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, which can be not at all."""
+    """Documents as often as the mix takes them, which can be not at all; rows with one id are taken equally often."""
     return mixing.mixed_documents(docs)
 
 

@@ -35,7 +35,7 @@ def tokens(lines: DataFrame, doc: str = "doc_id", order: tuple[str, ...] = ("lin
     blocks = worded.groupBy(doc, "_blk").agg(F.sum("_n").alias("_bn"))
     before = Window.partitionBy(doc).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(doc, "_blk", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
-    started = worded.join(offsets, [doc, "_blk"]).withColumn("_start", F.col("_off") + F.col("_in"))
+    started = worded.join(offsets.hint("merge"), [doc, "_blk"]).withColumn("_start", F.col("_off") + F.col("_in"))
     return started.select(
         doc, F.posexplode("words").alias("_i", "word"), "_start"
     ).select(doc, (F.col("_start") + F.col("_i")).cast("int").alias("pos"), "word")

@@ -90,3 +90,11 @@ def test_svd_matches_numpy(spark):
         comp = np.array([next(r.component for r in got if r.word == w and r.rank == rank) for w in words])
         exact = s[rank - 1] * u[:, rank - 1]
         assert np.allclose(comp, exact, atol=1e-4) or np.allclose(comp, -exact, atol=1e-4)
+
+
+def test_words_and_their_pairs_are_never_broadcast(spark, scratch):
+    lines = spark.createDataFrame([(1, 0, 1, "pen and ink and pen")], "doc_id long, line_no int, line_id long, value string")
+    lines.write.parquet(f"{scratch}/lines")  # Spark knows the size of files.
+    pairs = cp.window_pairs(cp.tokens(spark.read.parquet(f"{scratch}/lines")), 5)
+    assert "Broadcast" not in pairs._jdf.queryExecution().sparkPlan().toString()
+    assert pairs.count() == 20

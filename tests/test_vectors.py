@@ -143,3 +143,13 @@ def test_a_word_with_two_meanings_gets_two_vectors(spark):
 
     lean = [closeness(label, "river") - closeness(label, "money") for label in ("bank#0", "bank#1")]
     assert min(lean) < 0 < max(lean)
+
+
+def test_vectors_are_sent_to_a_bounded_number_of_blocks(spark):
+    assert [vx._blocks(rows, 2048) for rows in (0, 2048, 10_000, 600_000, 8_192_000)] == [1, 1, 5, 16, 200]
+    rows = [(i, [float(i % 7), 1.0, float(i % 11)]) for i in range(300)]
+    items = spark.createDataFrame(rows, "id long, vec array<double>")
+    queries = items.selectExpr("id AS qid", "vec", "array(id) AS exclude")
+    found = {(r.qid, r.rank): r.id for r in vx.blocked_top_k(queries, items, 3, block_rows=4).collect()}
+    # The same vector comes again every 77 rows.
+    assert all([found[i, n] for n in (1, 2, 3)] == [j for j in range(i % 77, 300, 77) if j != i][:3] for i in range(69))

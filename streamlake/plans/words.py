@@ -6,12 +6,14 @@ them: case, punctuation, tabs and empty tokens are kept.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlake.functions.time import utc_floor
 from streamlake.operators import words as wd
-from streamlake.plans.common import stream_to_files, stream_to_state, stream_to_table, stream_updates
+from streamlake.plans.common import state_partitions, stream_to_files, stream_to_state, stream_to_table, stream_updates
 from streamlake.session import run_folder, unique_name, use_utc
 from streamlake.sources.files import replay_by_hour
 from streamlake.sources.tables import SCHEMAS, table
@@ -20,6 +22,9 @@ from streamlake.streaming.runner import run_to_end
 from streamlake.streaming.sinks import read_state, to_query_table, to_state
 from streamlake.streaming.windows import flat_windows, sliding_counts, sorted_windows, watermarked_counts
 
+# Most lines of one trigger that a partition of state takes.
+LINES_PER_TASK = 10_000
+
 # DuckDB: the Java-style single-space split of text_lines.value.
 TOKENS_CTE = """
 WITH lines AS (
@@ -151,6 +156,12 @@ def _judged(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _hourly_state(spark: SparkSession, sf_dir: str) -> AbstractContextManager[None]:
+    """State partitions for the largest arrival hour, one for every ``LINES_PER_TASK`` lines."""
+    hours = _lines(spark, sf_dir).groupBy(F.date_trunc("hour", "arrived_at")).count()
+    return state_partitions(spark, -(-(hours.agg(F.max("count")).first()[0] or 1) // LINES_PER_TASK))
+
+
 def _hourly_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens as a live stream that gets one arrival hour per trigger; ``hour`` is that hour."""
     lines = replay_by_hour(_lines(spark, sf_dir), "arrived_at", run_folder(spark, "hourly_lines"))
@@ -161,7 +172,8 @@ def _hourly_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def finalized_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each 10-minute window's word counts, written once when the watermark passes its end; its state is then freed."""
     counts = watermarked_counts(_hourly_tokens(spark, sf_dir), "event_time", ["word"], "10 minutes", "5 minutes", "10 minutes")
-    return stream_to_files(counts, "finalized_window_counts")
+    with _hourly_state(spark, sf_dir):
+        return stream_to_files(counts, "finalized_window_counts")
 
 
 def late_word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -176,10 +188,9 @@ def changed_word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = tokens.groupBy(F.window("event_time", "10 minutes", "5 minutes"), "word").agg(
         F.max("hour").alias("batch_start"), F.count(F.lit(1)).alias("count")
     )
-    return stream_updates(
-        counts.select("batch_start", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count"),
-        "changed_word_counts",
-    )
+    changed = counts.select("batch_start", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count")
+    with _hourly_state(spark, sf_dir):
+        return stream_updates(changed, "changed_word_counts")
 
 
 def stream_word_counts_in_batches(spark: SparkSession, folder: str, mode: str, delay: str = "10 minutes") -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from streamlake.operators import words as wd
+from streamlake.plans import words
 from streamlake.plans.words import restartable_word_count, stream_word_counts_in_batches
 from streamlake.streaming import lateness
 from streamlake.streaming.runner import await_all, fan_out
@@ -153,3 +154,10 @@ def test_queries_on_one_stream_keep_files_and_counts(spark, scratch):
     assert spark.read.parquet(f"{scratch}/copies").count() == 100
     kinds = read_state(spark, f"{scratch}/kinds", ["kind", "low", "high"])
     assert sorted(map(tuple, kinds.collect())) == [(0, 17, 17), (1, 17, 16), (2, 16, 17)]
+
+
+def test_hourly_streams_hold_few_state_partitions(spark, small_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with words._hourly_state(spark, small_dir):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

@@ -57,6 +57,28 @@ def test_context_sums_cover_words_without_a_vector(spark):
     assert got == {(1, 0): ("a", 1, [3.0, 4.0]), (1, 1): ("zz", 2, [4.0, 6.0]), (1, 2): ("b", 1, [1.0, 2.0])}
 
 
+def made_up_documents(spark):
+    """Random words, of which three have no vector: tokens, vectors, and the vectors at -2..2 of every token."""
+    rng = np.random.default_rng(4)
+    words = [[f"w{n}" for n in rng.integers(0, 12, size=size)] for size in (150, 1, 40)]
+    vecs = {f"w{n}": rng.integers(-9, 9, size=3).astype(float) for n in range(9)}
+    toks = spark.createDataFrame([(d, p, w) for d, own in enumerate(words) for p, w in enumerate(own)], "doc_id long, pos int, word string")
+    vectors = spark.createDataFrame([(w, v.tolist()) for w, v in vecs.items()], "word string, vector array<double>")
+    near = {(d, p, w): [vecs.get(own[q]) if 0 <= q < len(own) else None for q in range(p - 2, p + 3)] for d, own in enumerate(words) for p, w in enumerate(own)}
+    return toks, vectors, near
+
+
+def test_window_features_across_pieces_join_no_vector_to_a_token(spark):
+    toks, vectors, near = made_up_documents(spark)
+    features = vx.window_features(toks, vectors, 2, bucket_tokens=50, piece=7)
+    assert {(r.doc_id, r.pos, r.word): r.features for r in features.collect()} == {
+        at: np.concatenate([np.zeros(3) if v is None else v for v in found]).tolist() for at, found in near.items() if found[2] is not None
+    }
+    # A vector is looked up once for each word of a bucket, before the tokens are added.
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [bucket" in plan and "Join" not in plan[: plan.index("Union")]
+
+
 def test_broadcast_only_below_both_bounds(spark):
     rows = spark.createDataFrame([("a", [1.0] * 50, [("x", 1)])] * 4, "word string, vector array<double>, more array<struct<k: string, n: int>>")
 

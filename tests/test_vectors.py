@@ -79,6 +79,15 @@ def test_window_features_across_pieces_join_no_vector_to_a_token(spark):
     assert "Aggregate [bucket" in plan and "Join" not in plan[: plan.index("Union")]
 
 
+def test_context_sums_across_pieces_join_no_vector_to_a_token(spark):
+    toks, vectors, near = made_up_documents(spark)
+    sums = vx.cbow_contexts(toks, toks.select("word").where("word != 'w3'").distinct(), vectors, 2, bucket_tokens=50, piece=7)
+    want = {at: [v for i, v in enumerate(found) if i != 2 and v is not None] for at, found in near.items() if at[2] != "w3"}
+    assert {(r.doc_id, r.pos, r.center): (r.n_context, r.context_sum) for r in sums.collect()} == {at: (len(v), sum(v).tolist()) for at, v in want.items() if v}
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [bucket" in plan and "Join" not in plan[: plan.index("Union")]
+
+
 def test_broadcast_only_below_both_bounds(spark):
     rows = spark.createDataFrame([("a", [1.0] * 50, [("x", 1)])] * 4, "word string, vector array<double>, more array<struct<k: string, n: int>>")
 

@@ -110,17 +110,23 @@ def state_values(q: DataFrame) -> DataFrame:
     return q.groupBy("state").agg(F.max("q").alias("v"))
 
 
-def value_iteration(model: DataFrame, gamma: float, rounds: int, broadcast_states: int = 1_000_000) -> DataFrame:
+# Rows of the model that one task backs up in a round.
+MODEL_ROWS_PER_TASK = 100_000
+
+
+def value_iteration(model: DataFrame, gamma: float, rounds: int, broadcast_states: int = 20_000) -> DataFrame:
     """Action values after ``rounds`` Bellman backups from V = 0.
 
     The model is hash-partitioned by state and cached once, so each round's join with
     the state values and both aggregations run in a single stage without a shuffle.
+    It takes as many tasks as its own size needs, not the log's: every task of every round reports to the driver.
     The state values are broadcast when their count is checked to be at most
     ``broadcast_states`` (otherwise shuffle-joined), and cut from their lineage with a
     reliable checkpoint after every round, so a lost executor recomputes at most one round.
     """
     base = cut_lineage(model.select("state", "action", "next_state", "p", "mean_reward"))
-    slim = base.repartition("state").persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = base.count() // MODEL_ROWS_PER_TASK + 1
+    slim = base.repartition(tasks, "state").persist(StorageLevel.MEMORY_AND_DISK)
     values = cut_lineage(slim.select("state").distinct().withColumn("v", F.lit(0.0)))
     small = values.limit(broadcast_states + 1).count() <= broadcast_states
 

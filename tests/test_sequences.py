@@ -68,3 +68,12 @@ def test_block_windows_match_whole_episode_windows(spark):
     )
     expected = {(r.episode_id, r.step): (r.n, tuple(r.h)) for r in brute.collect()}
     assert got == expected
+
+
+def test_value_iteration_takes_tasks_by_the_size_of_its_model(spark):
+    rows = [(f"s{i}", "a", f"s{(i + 1) % 40}", 1.0, 1.0) for i in range(40)]
+    model = spark.createDataFrame(rows, "state string, action string, next_state string, p double, mean_reward double")
+    q = sq.value_iteration(model, 0.5, 3)
+    assert q.rdd.getNumPartitions() == 1
+    assert {r.q for r in q.collect()} == {1.75}
+    assert {r.q for r in sq.value_iteration(model, 0.5, 3, broadcast_states=10).collect()} == {1.75}

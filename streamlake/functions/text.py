@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # A decimal number as Java's Double.valueOf reads it: sign, digits with an optional
 # fraction and exponent, or NaN / Infinity, with blanks (code points up to U+0020) around.
@@ -99,14 +97,14 @@ def lenient_date(c: Column | str) -> Column:
     return rolled_date(ymd(c))
 
 
-@F.pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
+def nfc(c: Column | str) -> Column:
     """Unicode NFC normalisation, so composed and decomposed accents compare equal.
 
-    Spark SQL has no normaliser; this Arrow-batched function is the only Python step
-    of the corpus jobs.
+    Spark SQL has no normaliser of its own, but ships the ICU library. Calling it keeps the
+    text in the JVM, so no Python worker holds any of it.
     """
-    return values.str.normalize("NFC")
+    c = _col(c)
+    return F.when(c.isNotNull(), F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False)))
 
 
 def word_runs(c: Column | str) -> Column:

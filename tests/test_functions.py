@@ -1,8 +1,10 @@
 import datetime as dt
+import unicodedata
 
 from pyspark.sql import functions as F
 
 from streamlake.functions import is_decimal, java_split, lenient_date, parse_number, utc_day, utc_floor
+from streamlake.functions.text import nfc
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -66,3 +68,10 @@ def test_utc_buckets(spark):
     assert row["h"] == dt.datetime(2026, 3, 2, 13, 0)
     assert row["m5"] == dt.datetime(2026, 3, 2, 13, 45)
     assert row["d"] == dt.date(2026, 3, 2)
+
+
+def test_nfc_equals_the_standard_and_needs_no_python_worker(spark):
+    texts = ["e\u0301a", "\u00e9", "\u212b", "\u1112\u1161\u11ab", "\ufb01", "q\u0307\u0323", "a\U0001d15e", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, v string").select("i", nfc("v").alias("r"))
+    assert dict(rows.collect()) == {i: t if t is None else unicodedata.normalize("NFC", t) for i, t in enumerate(texts)}
+    assert "Python" not in rows._jdf.queryExecution().toString()

@@ -66,6 +66,14 @@ def test_phrase_counts_equal_those_of_plain_python(spark, trie_phrases):
     }
 
 
+def test_more_phrases_than_the_trie_holds_take_no_further_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(phrases, "_trie_counts", lambda *given: passes.append(given))
+    docs = spark.createDataFrame([("en", "a b c")] * 10, "lang string, text string")
+    counts, _ = phrases.phrase_counts(docs, trie_phrases=2)
+    assert not passes and {(r.phrase, r.times) for r in counts.collect()} == {(p, 10) for p in ("a", "b", "c", "a b", "b c", "a b c")}
+
+
 def test_phrases_inside_longer_ones_leave_and_the_lowest_cut_counts(spark):
     rows = [("en", "new york city. new york city, old")] * 10 + [("en", "new york; city")] * 5 + [("en", None)]
     got = phrases.collocations(spark.createDataFrame(rows, "lang string, text string")).collect()

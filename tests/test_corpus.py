@@ -98,3 +98,11 @@ def test_words_and_their_pairs_are_never_broadcast(spark, scratch):
     pairs = cp.window_pairs(cp.tokens(spark.read.parquet(f"{scratch}/lines")), 5)
     assert "Broadcast" not in pairs._jdf.queryExecution().sparkPlan().toString()
     assert pairs.count() == 20
+
+
+def test_noise_words_are_drawn_without_python_workers(spark):
+    toks = cp.tokens(_lines(spark, [(1, 1, 0, "pen ink pen ink pen")]))
+    vocab = cp.vocabulary(toks, 1)
+    drawn = cp.negative_samples(cp.skipgram_pairs(cp.in_vocabulary(toks, vocab), 2), vocab, 5)
+    assert "Python" not in drawn._jdf.queryExecution().toString()
+    assert drawn.count() == 5 * 14

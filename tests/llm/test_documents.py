@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import weakref
 
 import numpy as np
 import pytest
@@ -136,6 +137,24 @@ def test_quality_is_learned_from_structure_and_words(spark):
     assert quality.learn(docs, labels.where("quality = 0")) == 0.0 and quality.learn(docs, labels.limit(0)) == 1.0
 
 
+def test_distinct_pieces_are_gathered_one_text_at_a_time():
+    class Pieces(list):
+        """A list that weak references can watch."""
+
+    watched, most = [], 0
+
+    def texts():
+        nonlocal most
+        for n in range(5):
+            own = Pieces(["same", f" other{n}"])
+            watched.append(weakref.ref(own))
+            most = max(most, sum(ref() is not None for ref in watched))
+            yield own
+
+    assert bpe._distinct(texts()) == {"same", *(f" other{n}" for n in range(5))}
+    assert most <= 2
+
+
 def test_bpe_equals_the_library_and_decodes_back(spark):
     ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("whole", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})

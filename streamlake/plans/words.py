@@ -188,9 +188,9 @@ def changed_word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = tokens.groupBy(F.window("event_time", "10 minutes", "5 minutes"), "word").agg(
         F.max("hour").alias("batch_start"), F.count(F.lit(1)).alias("count")
     )
-    changed = counts.select("batch_start", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count")
     with _hourly_state(spark, sf_dir):
-        return stream_updates(changed, "changed_word_counts")
+        changed = stream_updates(counts, "changed_word_counts", ["window", "word", "batch_start", "count"])
+    return changed.select("batch_start", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count")
 
 
 def stream_word_counts_in_batches(spark: SparkSession, folder: str, mode: str, delay: str = "10 minutes") -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from streamlake.operators import words as wd
 from streamlake.plans import words
+from streamlake.plans.common import stream_updates
 from streamlake.plans.words import restartable_word_count, stream_word_counts_in_batches
+from streamlake.sources.tables import SCHEMAS
 from streamlake.streaming import lateness
 from streamlake.streaming.runner import await_all, fan_out
 from streamlake.streaming.sinks import read_state, to_files, to_state
-from streamlake.streaming.windows import sliding_counts
+from streamlake.streaming.windows import flat_windows, sliding_counts
 
 UTC = dt.timezone.utc
 
@@ -94,6 +96,21 @@ def test_update_mode_rows_match_backtest(spark, scratch):
     assert _as_set(changed, ["window_start", "word", "count"]) == _as_set(live, ["window_start", "word", "count"])
 
 
+def test_changes_of_every_trigger_come_from_the_state(spark, scratch):
+    folder = f"{scratch}/lines"
+    _write_batches(folder)
+    lines = spark.readStream.schema(SCHEMAS["text_lines"]).option("maxFilesPerTrigger", 1).parquet(folder)
+    tokens = wd.split_timed_words(lines, keep=("event_time",)).withWatermark("event_time", "10 minutes")
+    counts = tokens.groupBy(F.window("event_time", "10 minutes", "5 minutes"), "word").count()
+    kept = spark.conf.get("spark.sql.streaming.minBatchesToRetain")
+    changed = flat_windows(stream_updates(counts, "changes", ["window", "word", "count"]), ["word", "count"])
+    assert spark.conf.get("spark.sql.streaming.minBatchesToRetain") == kept
+    expected = lateness.changed_counts(_judged(spark), ["word"])
+    assert changed.count() == 14
+    assert _as_set(changed, ["window_start", "word", "count"]) == _as_set(expected, ["window_start", "word", "count"])
+    assert "changeStartBatchId=0" in changed._jdf.queryExecution().toString()
+
+
 def test_late_counts_report_dropped(spark):
     late = _as_set(lateness.late_counts(_judged(spark), ["word"]), ["window_start", "word", "count", "dropped"])
     assert (dt.datetime(2017, 1, 1, 11, 55), "donkey", 0, 1) in late
